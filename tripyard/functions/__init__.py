@@ -14,6 +14,7 @@ from tripyard.functions.trips import (
     indicator,
     rounded_ratio,
     row_text,
+    seconds_between,
     text_date_parts,
     tips_rate,
     uniform_value,
@@ -32,6 +33,7 @@ __all__ = [
     "parsed_landing",
     "rounded_ratio",
     "row_text",
+    "seconds_between",
     "text_date_parts",
     "tips_rate",
     "uniform_value",

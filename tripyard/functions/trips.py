@@ -53,6 +53,12 @@ def date_parts(ts: Column | str) -> tuple[Column, Column]:
     return F.date_format(ts, "yyyy"), F.date_format(ts, "MM")
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """end - start in seconds (fractional) for zone-free timestamps; no time-zone shifts."""
+    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return micros.cast("double") / F.lit(1_000_000.0)
+
+
 def coordinate_text(c: Column | str) -> Column:
     """A parsed coordinate as its shortest decimal text ('-73.9912', '0.0')."""
     return _col(c).cast("string")
