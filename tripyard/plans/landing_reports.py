@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.parsing import blank_to_null, parse_number, parse_timestamp, parse_whole, parsed_landing
 from tripyard.functions.trips import indicator, seconds_between, tips_rate, uniform_value, unit_hash
+from tripyard.operators.listing import first_rows
 from tripyard.schemas import LANDING_COLUMNS, LANDING_CSV_COLUMNS
 from tripyard.sources.tables import read_table
 
@@ -152,13 +153,6 @@ def no_tip_share(df: DataFrame, scale: float = 1.0) -> DataFrame:
     return predicate_share(df, tips_rate("tips", "total").isNull(), scale)
 
 
-def first_rows(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:
-    """The first ``n`` rows under ``order_by`` (a top-n sort, not a full one); any ``n`` rows without it."""
-    if order_by is None:
-        return df.limit(n)
-    return df.orderBy(*order_by).limit(n)
-
-
 def first_rows_ordered(df: DataFrame, n: int = 20) -> DataFrame:
     """First ``n`` landing rows by arrival, file and then every CSV column (NULL first)."""
     order = [F.col(c).asc_nulls_first() for c in LANDING_COLUMNS]

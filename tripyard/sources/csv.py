@@ -17,7 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.schemas import LANDING_CSV_COLUMNS, LANDING_CSV_SCHEMA
@@ -109,3 +110,20 @@ def landing_stream_options() -> dict[str, str]:
 
 
 LANDING_STREAM_SCHEMA = LANDING_CSV_SCHEMA
+
+
+def arrival_time(spark: SparkSession) -> Column:
+    """A file's arrival (modification) time as a zone-free UTC wall-clock timestamp."""
+    session_zone = spark.conf.get("spark.sql.session.timeZone")
+    local = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return F.convert_timezone(F.lit(session_zone), F.lit("UTC"), local)
+
+
+def read_landing_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Landing CSV files as landing rows: file name, arrival time, then the ten text columns."""
+    df = read_csv(spark, path)
+    return df.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        arrival_time(spark).alias("landed_at"),
+        *LANDING_CSV_COLUMNS,
+    )
