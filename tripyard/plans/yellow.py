@@ -283,3 +283,45 @@ def run_passenger_count_distribution(spark: SparkSession, root: str) -> DataFram
 
 def run_fare_per_mile_by_year(spark: SparkSession, root: str) -> DataFrame:
     return fare_per_mile_by_year(_rows(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Models: learn on earlier years, score 2019
+
+# Last file period used for training; later periods are scored.
+TRAIN_UNTIL = "2018-12"
+SCORE_YEAR = "2019"
+
+
+def tip_probability(spark: SparkSession, rows: DataFrame, model_dir: str) -> DataFrame:
+    """Train the tip model on files up to 2018-12, keep it in ``model_dir``, score the 2019 files."""
+    from tripyard.operators import models
+
+    labelled = models.tip_features(rows)
+    model = models.fit_tip_model(labelled.filter(F.col("period") <= TRAIN_UNTIL))
+    model = models.save_model(model, model_dir)
+    scored = models.score_tips(model, labelled.filter(F.substring("period", 1, 4) == SCORE_YEAR))
+    return scored.select("period", "tipped", "p_tip")
+
+
+def fare_prediction(spark: SparkSession, rows: DataFrame, model_dir: str) -> DataFrame:
+    """Train the fare model on files up to 2018-12, keep it in ``model_dir``, predict 2019 fares."""
+    from tripyard.operators import models
+
+    kept = models.fare_features(rows)
+    model = models.fit_fare_model(kept.filter(F.col("period") <= TRAIN_UNTIL))
+    model = models.save_model(model, model_dir)
+    scored = models.score_fares(model, kept.filter(F.substring("period", 1, 4) == SCORE_YEAR))
+    return scored.select("period", "fare_amount", "predicted_fare")
+
+
+def run_tip_probability_model(spark: SparkSession, root: str) -> DataFrame:
+    from tripyard.session import new_work_dir
+
+    return tip_probability(spark, _rows(spark, root), new_work_dir(spark, "tip-model"))
+
+
+def run_fare_regression_model(spark: SparkSession, root: str) -> DataFrame:
+    from tripyard.session import new_work_dir
+
+    return fare_prediction(spark, _rows(spark, root), new_work_dir(spark, "fare-model"))
