@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripyard.functions import sql_text as _sql
 from tripyard.functions.parsing import blank_to_null, parse_number, parse_timestamp, parse_whole, parsed_landing
 from tripyard.functions.trips import indicator, seconds_between, tips_rate, uniform_value, unit_hash
 from tripyard.operators.listing import first_rows
@@ -155,7 +156,7 @@ def no_tip_share(df: DataFrame, scale: float = 1.0) -> DataFrame:
 
 def first_rows_ordered(df: DataFrame, n: int = 20) -> DataFrame:
     """First ``n`` landing rows by arrival, file and then every CSV column (NULL first)."""
-    order = [F.col(c).asc_nulls_first() for c in LANDING_COLUMNS]
+    order = [F.col(c).asc_nulls_first() for c in ("landed_at", "file_name", *LANDING_CSV_COLUMNS)]
     return first_rows(df.select(*LANDING_COLUMNS), n, order)
 
 
@@ -297,3 +298,93 @@ def run_landing_duration_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def run_landing_file_profile(spark: SparkSession, root: str) -> DataFrame:
     return landing_file_profile(landing(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their names)
+
+_P = _sql.PARSED_LANDING
+_CSV = ", ".join(f'"{c}"' for c in LANDING_CSV_COLUMNS)
+_AS_READ = ", ".join(f"NULLIF(\"{c}\", '') AS \"{c}\"" for c in LANDING_CSV_COLUMNS)
+
+DAILY_VENDOR_SUMMARY_SQL = f"""
+SELECT CAST(pickup_ts AS DATE) AS pickup_date, NULLIF(vendor, '') AS vendor, count(*) AS trips,
+       sum(fare_value) AS fare_sum, sum(tips_value) AS tips_sum, avg(tips_rate) AS mean_tips_rate
+FROM {_P} p GROUP BY 1, 2"""
+
+ZONE_FLOW_MATRIX_SQL = f"""
+SELECT pickup_zone_id AS pickup_zone, dropoff_zone_id AS dropoff_zone, count(*) AS trips,
+       avg(duration_sec) AS mean_seconds
+FROM {_P} p GROUP BY 1, 2"""
+
+_ZONE_HOURS = f"""
+SELECT pickup_zone_id AS pickup_zone, CAST(hour(pickup_ts) AS INTEGER) AS hour, count(*) AS trips
+FROM {_P} p WHERE pickup_ts IS NOT NULL AND pickup_zone_id IS NOT NULL GROUP BY 1, 2"""
+
+HOURLY_ZONE_DEMAND_SQL = _ZONE_HOURS
+
+BUSIEST_HOUR_PER_ZONE_SQL = f"""
+SELECT pickup_zone, hour, trips, zone_trips FROM (
+  SELECT *, row_number() OVER (PARTITION BY pickup_zone ORDER BY trips DESC, hour) AS rn,
+         CAST(sum(trips) OVER (PARTITION BY pickup_zone) AS BIGINT) AS zone_trips
+  FROM ({_ZONE_HOURS}) c) WHERE rn = 1"""
+
+TOP_PICKUP_ZONES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_zone) AS INTEGER) AS rank, pickup_zone, trips
+FROM (SELECT pickup_zone_id AS pickup_zone, count(*) AS trips FROM {_P} p
+      WHERE pickup_zone_id IS NOT NULL GROUP BY 1) z
+ORDER BY trips DESC, pickup_zone LIMIT 10"""
+
+RUNNING_DAILY_REVENUE_SQL = f"""
+SELECT pickup_date, trips, revenue,
+       sum(revenue) OVER (ORDER BY pickup_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_revenue
+FROM (SELECT CAST(pickup_ts AS DATE) AS pickup_date, count(*) AS trips, coalesce(sum(total_value), 0.0) AS revenue
+      FROM {_P} p WHERE pickup_ts IS NOT NULL GROUP BY 1) d"""
+
+TOP_ZONES_PER_DAY_SQL = f"""
+SELECT pickup_date, pickup_zone, trips, rank FROM (
+  SELECT *, CAST(dense_rank() OVER (PARTITION BY pickup_date ORDER BY trips DESC) AS INTEGER) AS rank
+  FROM (SELECT CAST(pickup_ts AS DATE) AS pickup_date, pickup_zone_id AS pickup_zone, count(*) AS trips
+        FROM {_P} p WHERE pickup_ts IS NOT NULL AND pickup_zone_id IS NOT NULL GROUP BY 1, 2) c) r
+WHERE rank <= 3"""
+
+NO_TIP_INDICATOR_SQL = f"""
+SELECT file_name, landed_at, {_CSV}, CASE WHEN tips_value = 0 THEN 1 ELSE 0 END AS no_tip FROM {_P} p"""
+
+LANDING_COLUMN_TOTALS_SQL = f"""
+SELECT count(*) AS "rows", sum(fare_value) AS fare_sum, sum(tips_value) AS tips_sum, sum(total_value) AS total_sum
+FROM {_P} p"""
+
+NO_TIP_SHARE_SQL = f"""
+SELECT count(*) FILTER (WHERE tips_rate IS NULL) AS hits, count(*) AS "rows",
+       1.0 * count(*) FILTER (WHERE tips_rate IS NULL) / NULLIF(count(*), 0) AS share
+FROM {_P} p"""
+
+FIRST_ROWS_ORDERED_SQL = f"""
+SELECT file_name, landed_at, {_CSV} FROM landing_trips
+ORDER BY landed_at, file_name, {", ".join(f'"{c}" NULLS FIRST' for c in LANDING_CSV_COLUMNS)} LIMIT 20"""
+
+LATE_LANDING_ROWS_SQL = f"""
+SELECT CAST(landed_at AS DATE) AS landing_date, count(*) AS "rows",
+       count(*) FILTER (WHERE pickup_ts < landed_at - INTERVAL 24 HOUR) AS late_rows,
+       count(*) FILTER (WHERE pickup_ts IS NULL) AS unparsed_pickup
+FROM {_P} p GROUP BY 1"""
+
+LANDING_DURATION_MISMATCH_SQL = f"""
+SELECT NULLIF(vendor, '') AS vendor, count(*) AS "rows",
+       count(*) FILTER (WHERE duration_sec IS NOT NULL AND pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL) AS checked,
+       count(*) FILTER (WHERE duration_sec IS NOT NULL AND pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL
+                        AND abs(date_diff('microsecond', pickup_ts, dropoff_ts) / 1e6 - duration_sec) > 60) AS mismatched
+FROM {_P} p GROUP BY 1"""
+
+LANDING_FILE_PROFILE_SQL = f"""
+WITH r AS (SELECT file_name, landed_at, {_AS_READ} FROM landing_trips),
+s AS (
+  SELECT file_name, min(landed_at) AS landed_at, count(*) AS "rows",
+         CAST(sum({" + ".join(f'CAST("{c}" IS NULL AS INTEGER)' for c in LANDING_CSV_COLUMNS)}) AS BIGINT) AS null_cells,
+         count(*) FILTER (WHERE pickup_time IS NOT NULL AND {_sql.timestamp('pickup_time')} IS NULL) AS bad_pickup,
+         min({_sql.timestamp('pickup_time')}) AS min_pickup, max({_sql.timestamp('pickup_time')}) AS max_pickup
+  FROM r GROUP BY 1),
+d AS (SELECT file_name, count(*) AS distinct_rows FROM (SELECT DISTINCT file_name, {_CSV} FROM r) x GROUP BY 1)
+SELECT s.file_name, landed_at, "rows", distinct_rows, null_cells, bad_pickup, min_pickup, max_pickup
+FROM s JOIN d USING (file_name)"""
