@@ -175,3 +175,57 @@ def run_product_row_text(spark: SparkSession, root: str) -> DataFrame:
 
 def run_sql_over_tables(spark: SparkSession, root: str) -> DataFrame:
     return table_row_counts(spark, root)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their names)
+
+CATEGORY_PRODUCT_COUNTS_SQL = """
+SELECT c.productcategoryid, c.name, count(p.productid) AS products
+FROM product_categories c LEFT JOIN catalog_products p ON p.productcategoryid = c.productcategoryid
+GROUP BY c.productcategoryid, c.name"""
+
+PRODUCTS_WITHOUT_CATEGORY_SQL = """
+SELECT p.productid, p.productcategoryid, p.name FROM catalog_products p
+WHERE NOT EXISTS (SELECT 1 FROM product_categories c WHERE c.productcategoryid = p.productcategoryid)"""
+
+EMPTY_CATEGORIES_SQL = """
+SELECT c.productcategoryid, c.name FROM product_categories c
+WHERE NOT EXISTS (SELECT 1 FROM catalog_products p WHERE p.productcategoryid = c.productcategoryid)"""
+
+_CATEGORY_WALK = """
+WITH RECURSIVE walk(productcategoryid, cur, parent, depth, seen, path) AS (
+  SELECT productcategoryid, productcategoryid, parentproductcategoryid, 0, [productcategoryid], name
+  FROM product_categories
+  UNION ALL
+  SELECT w.productcategoryid, c.productcategoryid, c.parentproductcategoryid, w.depth + 1,
+         list_append(w.seen, c.productcategoryid), c.name || ' > ' || w.path
+  FROM walk w JOIN product_categories c ON c.productcategoryid = w.parent
+  WHERE NOT list_contains(w.seen, c.productcategoryid)),
+paths AS (
+  SELECT productcategoryid, arg_max(cur, depth) AS root_id, CAST(max(depth) AS INTEGER) AS depth,
+         arg_max(path, depth) AS path
+  FROM walk GROUP BY productcategoryid)"""
+
+CATEGORY_PATHS_SQL = _CATEGORY_WALK + "\nSELECT productcategoryid, root_id, depth, path FROM paths"
+
+PRICE_STATS_BY_TOP_CATEGORY_SQL = _CATEGORY_WALK + """
+SELECT t.root_id, r.name AS root_name, count(*) AS products, min(p.listprice) AS min_price,
+       max(p.listprice) AS max_price, avg(p.listprice) AS mean_price
+FROM catalog_products p JOIN paths t ON t.productcategoryid = p.productcategoryid
+JOIN product_categories r ON r.productcategoryid = t.root_id
+GROUP BY t.root_id, r.name"""
+
+DUPLICATE_PRODUCT_NAMES_SQL = """
+SELECT name_key, count(*) AS products, min(productid) AS first_productid
+FROM (SELECT lower(nfc_normalize(regexp_replace(name, '^\\s+|\\s+$', '', 'g'))) AS name_key, productid
+      FROM catalog_products) k
+GROUP BY name_key HAVING count(*) >= 2"""
+
+PRODUCT_ROW_TEXT_SQL = """
+SELECT coalesce(c.name, 'None') || ' ' || coalesce(p.name, 'None') AS row_text
+FROM catalog_products p JOIN product_categories c ON c.productcategoryid = p.productcategoryid"""
+
+SQL_OVER_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SQL_TABLES
+)

@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripyard.functions import sql_text as _sql
 from tripyard.operators.harmonize import LINE_CSV_OPTIONS, era_of_period, parse_lines
 from tripyard.schemas import CANONICAL_YELLOW_COLUMNS, YELLOW_ERAS, era_by_letter
 from tripyard.sources.months import read_months
@@ -325,3 +326,107 @@ def run_fare_regression_model(spark: SparkSession, root: str) -> DataFrame:
     from tripyard.session import new_work_dir
 
     return fare_prediction(spark, _rows(spark, root), new_work_dir(spark, "fare-model"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views under their names)
+
+_C = _sql.canonical_yellow()
+_CANON = ", ".join(CANONICAL_YELLOW_COLUMNS)
+
+
+def _era_lines_sql(letter: str) -> str:
+    era = era_by_letter(letter)
+    cond = f"period >= '{era.first_period}'" + (f" AND period <= '{era.last_period}'" if era.last_period else "")
+    return f"SELECT {_CANON} FROM {_C} c WHERE {cond}"
+
+
+HARMONIZE_ERA_A_SQL = _era_lines_sql("A")
+HARMONIZE_ERA_B_SQL = _era_lines_sql("B")
+HARMONIZE_ERA_C_SQL = _era_lines_sql("C")
+HARMONIZE_ERA_D_SQL = _era_lines_sql("D")
+
+LOAD_YELLOW_TRIPS_SQL = f"SELECT {_CANON} FROM {_C} c"
+
+LOAD_YELLOW_PERIODS_SQL = (
+    f"SELECT {_CANON} FROM {_C} c WHERE period IN ({', '.join(repr(p) for p in DEFAULT_PERIODS)})"
+)
+
+YELLOW_BY_SOURCE_SQL = f"SELECT {_CANON}, period AS source_period FROM {_C} c"
+
+YELLOW_STRAY_ROWS_SQL = f"""
+SELECT period, trip_year, trip_month, count(*) AS "rows" FROM {_C} c
+WHERE trip_year IS NULL OR trip_month IS NULL OR trip_year || '-' || trip_month <> period
+GROUP BY 1, 2, 3"""
+
+YELLOW_AMOUNT_RECONCILIATION_SQL = f"""
+SELECT period, count(*) AS "rows",
+       count(*) FILTER (WHERE {" AND ".join(f"{c} IS NOT NULL" for c in (*FARE_COMPONENTS, "total_amount"))}) AS checked,
+       count(*) FILTER (WHERE {" AND ".join(f"{c} IS NOT NULL" for c in (*FARE_COMPONENTS, "total_amount"))}
+                        AND abs(total_amount - ({" + ".join(FARE_COMPONENTS)})) > {AMOUNT_TOLERANCE}) AS mismatched
+FROM {_C} c GROUP BY 1"""
+
+YELLOW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT period, '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL) AS nulls, count(*) AS \"rows\" "
+    f"FROM {_C} c GROUP BY period"
+    for col in CANONICAL_YELLOW_COLUMNS
+)
+
+MONTHLY_YELLOW_REVENUE_SQL = f"""
+SELECT trip_year, trip_month, count(*) AS trips, sum(fare_amount) AS fare_sum, sum(tip_amount) AS tip_sum,
+       sum(total_amount) AS total_sum
+FROM {_C} c GROUP BY 1, 2"""
+
+PAYMENT_MIX_BY_YEAR_SQL = f"""
+SELECT trip_year, payment_type, trips, trips / sum(trips) OVER (PARTITION BY trip_year) AS share
+FROM (SELECT trip_year, payment_type, count(*) AS trips FROM {_C} c GROUP BY 1, 2) t"""
+
+TIPPED_SHARE_BY_MONTH_SQL = f"""
+SELECT trip_year, trip_month, count(*) AS trips, count(*) FILTER (WHERE tip_amount > 0) AS tipped,
+       count(*) FILTER (WHERE tip_amount > 0) / count(*) AS share
+FROM {_C} c GROUP BY 1, 2"""
+
+TRIP_DISTANCE_BANDS_SQL = f"""
+SELECT CASE WHEN trip_distance < 0 THEN 'negative' WHEN trip_distance < 1 THEN '0-1'
+            WHEN trip_distance < 2 THEN '1-2' WHEN trip_distance < 5 THEN '2-5'
+            WHEN trip_distance < 10 THEN '5-10' WHEN trip_distance >= 10 THEN '10+' END AS band,
+       count(*) AS trips, avg(fare_amount) AS mean_fare
+FROM {_C} c GROUP BY 1"""
+
+VENDOR_SHARE_MONTHLY_SQL = f"""
+SELECT trip_year, trip_month, vendor_id, trips,
+       trips / sum(trips) OVER (PARTITION BY trip_year, trip_month) AS share
+FROM (SELECT trip_year, trip_month, vendor_id, count(*) AS trips FROM {_C} c GROUP BY 1, 2, 3) t"""
+
+PASSENGER_COUNT_DISTRIBUTION_SQL = f"""
+SELECT {_sql.era_case()} AS era, passenger_count, count(*) AS trips FROM {_C} c GROUP BY 1, 2"""
+
+FARE_PER_MILE_BY_YEAR_SQL = f"""
+SELECT trip_year, count(*) AS trips, sum(trip_distance) AS miles, sum(fare_amount) / sum(trip_distance) AS fare_per_mile
+FROM {_C} c WHERE trip_distance > 0 AND fare_amount > 0 GROUP BY 1"""
+
+
+def _malformed_sql() -> str:
+    blank = "line = ''"
+    n = "len(string_split(line, ','))"
+    width = " ".join(f"WHEN era = '{e.letter}' THEN {e.width}" for e in YELLOW_ERAS)
+    bad_parts = []
+    for e in YELLOW_ERAS:
+        checks = []
+        for i, name in enumerate(e.fields):
+            t = e.source_schema()[name].dataType.simpleString()
+            if t == "string":
+                continue
+            raw = f"coalesce(list_extract(string_split(line, ','), {i + 1}), '')"
+            checks.append(f"({raw} <> '' AND {_sql._typed_field(i, t if t != 'timestamp_ntz' else 'timestamp_ntz')} IS NULL)")
+        bad_parts.append(f"WHEN era = '{e.letter}' THEN ({' OR '.join(checks)})")
+    bad = "CASE " + " ".join(bad_parts) + " END"
+    return f"""
+SELECT period, era, count(*) AS lines, count(*) FILTER (WHERE {blank}) AS blank,
+       count(*) FILTER (WHERE NOT ({blank}) AND {n} < (CASE {width} END)) AS short,
+       count(*) FILTER (WHERE NOT ({blank}) AND {n} > (CASE {width} END)) AS long,
+       count(*) FILTER (WHERE NOT ({blank}) AND {bad}) AS bad_value
+FROM (SELECT *, {_sql.era_case()} AS era FROM yellow_trip_lines) l GROUP BY 1, 2"""
+
+
+YELLOW_MALFORMED_LINES_SQL = _malformed_sql()
