@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripyard.functions.trips import row_text
 from tripyard.sources.tables import read_table, register_tables
@@ -99,7 +100,7 @@ def price_stats_by_top_category(categories: DataFrame, products: DataFrame) -> D
     return stats.join(names, "root_id").select("root_id", "root_name", "products", "min_price", "max_price", "mean_price")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """Outer white space removed, Unicode NFC form, lower case by Unicode rules."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()).lower())

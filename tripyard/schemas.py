@@ -26,6 +26,20 @@ LANDING_CSV_COLUMNS: tuple[str, ...] = (
     "verbose",
 )
 
+# Spark types of the type names used in the layouts below.
+_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def spark_type(name: str) -> T.DataType:
+    """The Spark type of a layout type name ('string', 'int', 'double', 'timestamp_ntz')."""
+    return _TYPES[name]
+
+
 # Landing rows as kept in a table: where the line came from, then the CSV fields.
 LANDING_COLUMNS: tuple[str, ...] = ("file_name", "landed_at") + LANDING_CSV_COLUMNS
 
@@ -164,7 +178,7 @@ class YellowEra:
 
     def source_schema(self) -> T.StructType:
         return T.StructType(
-            [T.StructField(f, T.DataType.fromDDL(_YELLOW_SOURCE_TYPES[f]), True) for f in self.fields]
+            [T.StructField(f, spark_type(_YELLOW_SOURCE_TYPES[f]), True) for f in self.fields]
         )
 
     def source_ddl(self) -> str:
