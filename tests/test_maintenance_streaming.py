@@ -17,7 +17,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import same_multiset
+from rowcheck import same_multiset
 from tripyard.plans import maintenance
 from tripyard.plans.cleansing import cleanse_trips, run_cleansing
 from tripyard.plans.landing_reports import as_read
