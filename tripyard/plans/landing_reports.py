@@ -208,27 +208,34 @@ def landing_duration_mismatch(df: DataFrame, tolerance_sec: int = 60) -> DataFra
 
 
 def landing_file_profile(df: DataFrame) -> DataFrame:
-    """Per landing file: rows, distinct rows, empty cells, unparsable pickups and pickup range."""
+    """Per landing file: rows, distinct rows, empty cells, unparsable pickups and pickup range.
+
+    One scan, two aggregations: repeats of a row within a file collapse first
+    (with their multiplicity), then each file sums over its distinct rows, so
+    distinct counts are exact without a second pass or a join.
+    """
     rows = as_read(df)
-    cells = [F.col(c).isNull().cast("long") for c in LANDING_CSV_COLUMNS]
+    nulls = sum((F.col(c).isNull().cast("long") for c in LANDING_CSV_COLUMNS[1:]), F.col(LANDING_CSV_COLUMNS[0]).isNull().cast("long"))
     pickup = parse_timestamp("pickup_time")
-    stats = rows.groupBy("file_name").agg(
-        F.min("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(sum(cells[1:], cells[0])).alias("null_cells"),
-        F.count_if(F.col("pickup_time").isNotNull() & pickup.isNull()).alias("bad_pickup"),
-        F.min(pickup).alias("min_pickup"),
-        F.max(pickup).alias("max_pickup"),
+    distinct = rows.groupBy("file_name", *LANDING_CSV_COLUMNS).agg(
+        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("_m")
     )
-    # Exact distinct rows: collapse repeats per file first, then count per file.
-    distinct = (
-        rows.groupBy("file_name", *LANDING_CSV_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+    per_row = distinct.select(
+        "file_name",
+        "landed_at",
+        "_m",
+        (nulls * F.col("_m")).alias("_nulls"),
+        (F.col("pickup_time").isNotNull() & pickup.isNull()).cast("long").alias("_bad"),
+        pickup.alias("_pickup"),
     )
-    return stats.join(distinct, "file_name").select(
-        "file_name", "landed_at", "rows", "distinct_rows", "null_cells", "bad_pickup", "min_pickup", "max_pickup"
+    return per_row.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.sum("_m").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum("_nulls").alias("null_cells"),
+        F.sum(F.col("_bad") * F.col("_m")).alias("bad_pickup"),
+        F.min("_pickup").alias("min_pickup"),
+        F.max("_pickup").alias("max_pickup"),
     )
 
 
