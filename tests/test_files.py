@@ -194,3 +194,18 @@ def test_register_tables_for_sql(spark, sf_small):
     assert names == ["catalog_products", "product_categories"]
     n = spark.sql("SELECT count(*) FROM catalog_products c JOIN product_categories p USING (productcategoryid)")
     assert n.first()[0] >= 0
+
+
+def test_validation_splits_input_exactly(spark, landing_dir):
+    from tripyard.plans.cleansing import read_quarantine, run_validation
+
+    work = tempfile.mkdtemp(prefix="run-validate-", dir="/tmp")
+    src = read_landing_files(spark, landing_dir)
+    report = run_validation(spark, src, f"{work}/trips", f"{work}/quarantine")
+    quarantined = read_quarantine(spark, f"{work}/quarantine").collect()
+    passed = read_cleansed(spark, f"{work}/trips").count()
+    assert report == {"passed": passed, "quarantined": len(quarantined)}
+    assert passed + len(quarantined) == len(LANDING_LINES)
+    reasons = {r["vendor"]: r["reason"] for r in quarantined}
+    # ' CMT' has a slash date, 'vts' a year-only pickup (valid) but '-' as total, the empty row no pickup.
+    assert reasons[" CMT"] == "bad_pickup_time" and reasons["vts"] == "bad_total" and reasons[None] == "bad_pickup_time"
