@@ -35,47 +35,57 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     its weight, otherwise it jumps to a node chosen uniformly; a node without
     out-edges always jumps. Ranks sum to 1. Iterates until the L1 change of the
     rank vector falls below ``tol``.
+
+    Each round is one join of the rank vector with the transition table plus
+    one aggregate, and a reliable checkpoint of the new vector; one small
+    aggregate then returns both the change and the mass held by nodes without
+    out-edges, which the next round spreads uniformly.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    trans = (
-        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).checkpoint()
+    trans = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).checkpoint()
+    nodes = (
+        edges.select(F.col("src").alias("node"))
+        .union(edges.select(F.col("dst").alias("node")))
+        .distinct()
+        .join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
+        .select("node", F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"))
+        .checkpoint()
     )
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")).checkpoint()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
+    sizes = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("has_out")).alias("dangling")).first()
+    n = sizes["n"]
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
+    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
+    dangling = sizes["dangling"] / n
     teleport = (1.0 - damping) / n
     for _ in range(max_iter):
         contrib = (
-            trans.join(_maybe_broadcast(ranks, n).withColumnRenamed("node", "src"), "src")
+            trans.join(_maybe_broadcast(ranks.select(F.col("node").alias("src"), "rank"), n), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
-        dangling = (
-            ranks.join(has_out, "node", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        )
-        new = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node",
-            (F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling / F.lit(float(n)))).alias(
-                "rank"
-            ),
-        )
-        # One row per node: a reliable checkpoint each round keeps lineage flat.
-        new = new.checkpoint()
-        delta = (
-            new.join(ranks.withColumnRenamed("rank", "old"), "node")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("old"))))
-            .first()[0]
+        spread = teleport + damping * dangling / n
+        new = (
+            ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+            .select(
+                "node",
+                "has_out",
+                (F.lit(spread) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
+                F.col("rank").alias("old"),
+            )
+            .checkpoint()
         )
-        ranks = new
-        if delta is not None and delta < tol:
+        stats = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ).first()
+        ranks = new.select("node", "has_out", "rank")
+        dangling = stats["dangling"]
+        if stats["delta"] < tol:
             break
-    return ranks
+    return ranks.select("node", "rank")
 
 
 def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
