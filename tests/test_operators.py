@@ -98,3 +98,34 @@ def test_jdbc_arguments_are_checked(spark):
         read_jdbc(spark, "jdbc:none", table="t", query="select 1")
     with pytest.raises(ValueError):
         read_jdbc(spark, "jdbc:none", table="t", partition_column="id")
+
+
+def test_join_lookup_qualifies_equal_names(spark):
+    from tripyard.operators.columns import join_lookup
+
+    products = spark.createDataFrame([(1, "Bell"), (1, "Horn"), (None, "Orphan"), (9, "Lost")], "cid int, name string")
+    cats = spark.createDataFrame([(1, "Bells"), (1, "Bells again"), (2, "Empty")], "cid int, Name string")
+    out = join_lookup(products, cats, "cid", {"category": "right.Name", "product": "left.name"})
+    assert sorted(map(tuple, out.collect())) == sorted(
+        [("Bells", "Bell"), ("Bells", "Horn"), ("Bells again", "Bell"), ("Bells again", "Horn")]
+    )
+
+
+def test_date_parts_and_coordinate_text(spark):
+    from tripyard.functions import coordinate_text, date_parts
+
+    df = spark.sql("SELECT timestamp_ntz'2016-03-01 00:00:00' t, -73.99120 a, 0D b, 40.7D c")
+    y, m = date_parts("t")
+    row = df.select(y, m, coordinate_text(F.col("a").cast("double")), coordinate_text("b"), coordinate_text("c")).first()
+    assert tuple(row) == ("2016", "03", "-73.9912", "0.0", "40.7")
+
+
+def test_cached_scan_keeps_values(spark, tmp_path):
+    from tripyard.sources.csv import read_csv
+
+    path = tmp_path / "c.csv"
+    path.write_text("a,b\n1, x \n2,\n")
+    plain = [tuple(r) for r in read_csv(spark, str(path)).collect()]
+    cached = read_csv(spark, str(path), cache=True)
+    assert [tuple(r) for r in cached.collect()] == plain == [("1", " x "), ("2", None)]
+    cached.unpersist()

@@ -78,3 +78,19 @@ def with_uniform(
     """
     keys = list(keys) if keys is not None else list(df.columns)
     return df.withColumn(name, uniform_value(keys, seed, low, high))
+
+
+def join_lookup(
+    df: DataFrame, lookup: DataFrame, on: str, columns: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Inner equi-join with a lookup table on one key, returning renamed columns from both sides.
+
+    ``columns`` maps output names to qualified inputs ('left.name' or
+    'right.name'), so equal column names on both sides (which Spark resolves
+    case-insensitively) never clash. NULL keys do not match; repeated keys
+    multiply. The join strategy is left to the optimizer: a lookup small by
+    its statistics is broadcast, a large one is shuffled.
+    """
+    left, right = df.alias("left"), lookup.alias("right")
+    joined = left.join(right, F.col(f"left.{on}") == F.col(f"right.{on}"), "inner")
+    return joined.select(*[F.col(src).alias(out) for out, src in columns.items()], *[F.col(f"left.{k}") for k in keep])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.functions.trips import row_text
+from tripyard.operators.columns import join_lookup
 from tripyard.sources.tables import read_table, register_tables
 
 CATEGORY_PATH_SEPARATOR = " > "
@@ -117,9 +118,9 @@ def duplicate_product_names(products: DataFrame) -> DataFrame:
 
 def category_product_pairs(categories: DataFrame, products: DataFrame) -> DataFrame:
     """Every (category name, product name) pair of equal category id; repeats multiply."""
-    c = categories.select("productcategoryid", F.col("name").alias("categoryname"))
-    p = products.select("productcategoryid", F.col("name").alias("productname"))
-    return c.join(p, "productcategoryid").select("categoryname", "productname")
+    return join_lookup(
+        products, categories, "productcategoryid", {"categoryname": "right.name", "productname": "left.name"}
+    )
 
 
 def category_products(categories: DataFrame, products: DataFrame, n: int = 20) -> DataFrame:
