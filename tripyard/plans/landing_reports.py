@@ -10,7 +10,7 @@ struct instead of a window, so no group is ever gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions import sql_text as _sql
@@ -239,6 +239,23 @@ def landing_file_profile(df: DataFrame) -> DataFrame:
     )
 
 
+# Full-width Latin capitals and digits, and their ASCII forms, for vendor codes typed on other keyboards.
+FULL_WIDTH = "ＡＢＣＤＥＦＧＨＩＪＫＬＭＮＯＰＱＲＳＴＵＶＷＸＹＺ０１２３４５６７８９"
+ASCII_FORMS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+
+
+def vendor_code(c: Column | str) -> Column:
+    """Canonical vendor code of a raw vendor text: full-width letters to ASCII, blanks trimmed, upper case."""
+    return F.upper(F.btrim(F.translate(F.upper(F.col(c) if isinstance(c, str) else c), FULL_WIDTH, ASCII_FORMS)))
+
+
+def vendor_code_variants(df: DataFrame) -> DataFrame:
+    """Per raw vendor text as read: its canonical code (NULL for blank) and its row count."""
+    counts = df.groupBy(blank_to_null("vendor").alias("vendor")).agg(F.count(F.lit(1)).alias("rows"))
+    code = vendor_code("vendor")
+    return counts.select("vendor", F.when(code != "", code).alias("vendor_code"), "rows")
+
+
 # ---------------------------------------------------------------------------
 # Runners over a folder of tables
 
@@ -303,6 +320,10 @@ def run_landing_duration_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return landing_duration_mismatch(landing(spark, root))
 
 
+def run_vendor_code_variants(spark: SparkSession, root: str) -> DataFrame:
+    return vendor_code_variants(landing(spark, root))
+
+
 def run_landing_file_profile(spark: SparkSession, root: str) -> DataFrame:
     return landing_file_profile(landing(spark, root))
 
@@ -395,3 +416,8 @@ s AS (
 d AS (SELECT file_name, count(*) AS distinct_rows FROM (SELECT DISTINCT file_name, {_CSV} FROM r) x GROUP BY 1)
 SELECT s.file_name, landed_at, "rows", distinct_rows, null_cells, bad_pickup, min_pickup, max_pickup
 FROM s JOIN d USING (file_name)"""
+
+VENDOR_CODE_VARIANTS_SQL = f"""
+SELECT vendor, NULLIF(upper(trim(translate(upper(vendor), '{FULL_WIDTH}', '{ASCII_FORMS}'))), '') AS vendor_code,
+       count(*) AS "rows"
+FROM (SELECT NULLIF(vendor, '') AS vendor FROM landing_trips) v GROUP BY vendor"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions import sql_text as _sql
@@ -218,6 +218,50 @@ def fare_per_mile_by_year(rows: DataFrame) -> DataFrame:
     return agg.select("trip_year", "trips", "miles", (F.col("fare") / F.col("miles")).alias("fare_per_mile"))
 
 
+# Payment codes of the later layouts and the category each means (public trip-record data dictionary).
+PAYMENT_CODES = {"1": "card", "2": "cash", "3": "no_charge", "4": "dispute", "5": "unknown", "6": "voided"}
+
+# First letters of the spelled-out payment texts of the oldest layout and their category.
+PAYMENT_TEXT_PREFIXES = (("cr", "card"), ("ca", "cash"), ("cs", "cash"), ("no", "no_charge"), ("di", "dispute"), ("un", "unknown"), ("vo", "voided"))
+
+# Fastest plausible average speed of a taxi trip, in miles per hour.
+MAX_PLAUSIBLE_MPH = 100.0
+
+
+def payment_category(c) -> Column:
+    """One payment category across layouts: numeric codes and spelled-out texts ('CSH', 'Cash', 'CRD')."""
+    text = F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
+    expr = None
+    for code, cat in PAYMENT_CODES.items():
+        cond = text == code
+        expr = F.when(cond, F.lit(cat)) if expr is None else expr.when(cond, F.lit(cat))
+    for prefix, cat in PAYMENT_TEXT_PREFIXES:
+        expr = expr.when(text.startswith(prefix), F.lit(cat))
+    return expr.when(text.isNotNull() & (text != ""), F.lit("other"))
+
+
+def payment_category_mix(rows: DataFrame) -> DataFrame:
+    """Share of trips by harmonised payment category within each pickup year."""
+    counts = rows.groupBy("trip_year", payment_category("payment_type").alias("payment_category")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    return _share_within(counts, ["trip_year"])
+
+
+def speed_outliers(rows: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataFrame:
+    """Per month file: trips with distance and both times, those ending before they start, and impossibly fast ones."""
+    from tripyard.functions.trips import seconds_between
+
+    secs = seconds_between("pickup_datetime", "dropoff_datetime")
+    checked = F.col("trip_distance").isNotNull() & secs.isNotNull()
+    mph = F.col("trip_distance") / (secs / F.lit(3600.0))
+    return rows.groupBy("period").agg(
+        F.count_if(checked).alias("checked"),
+        F.count_if(checked & (secs < 0)).alias("negative_duration"),
+        F.count_if(checked & (secs > 0) & (mph > F.lit(max_mph))).alias("too_fast"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Runners over a folder of tables
 
@@ -282,6 +326,14 @@ def run_passenger_count_distribution(spark: SparkSession, root: str) -> DataFram
     return passenger_count_distribution(_rows(spark, root))
 
 
+def run_payment_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    return payment_category_mix(_rows(spark, root))
+
+
+def run_yellow_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return speed_outliers(_rows(spark, root))
+
+
 def run_fare_per_mile_by_year(spark: SparkSession, root: str) -> DataFrame:
     return fare_per_mile_by_year(_rows(spark, root))
 
@@ -430,3 +482,25 @@ FROM (SELECT *, {_sql.era_case()} AS era FROM yellow_trip_lines) l GROUP BY 1, 2
 
 
 YELLOW_MALFORMED_LINES_SQL = _malformed_sql()
+
+
+def _payment_category_sql(col: str) -> str:
+    t = f"lower(trim({col}))"
+    parts = [f"WHEN {t} = '{code}' THEN '{cat}'" for code, cat in PAYMENT_CODES.items()]
+    parts += [f"WHEN starts_with({t}, '{p}') THEN '{cat}'" for p, cat in PAYMENT_TEXT_PREFIXES]
+    parts.append(f"WHEN {t} IS NOT NULL AND {t} <> '' THEN 'other'")
+    return "CASE " + " ".join(parts) + " END"
+
+
+PAYMENT_CATEGORY_MIX_SQL = f"""
+SELECT trip_year, payment_category, trips, trips / sum(trips) OVER (PARTITION BY trip_year) AS share
+FROM (SELECT trip_year, {_payment_category_sql('payment_type')} AS payment_category, count(*) AS trips
+      FROM {_C} c GROUP BY 1, 2) t"""
+
+YELLOW_SPEED_OUTLIERS_SQL = f"""
+SELECT period,
+       count(*) FILTER (WHERE trip_distance IS NOT NULL AND s IS NOT NULL) AS checked,
+       count(*) FILTER (WHERE trip_distance IS NOT NULL AND s IS NOT NULL AND s < 0) AS negative_duration,
+       count(*) FILTER (WHERE trip_distance IS NOT NULL AND s > 0 AND trip_distance / (s / 3600.0) > {MAX_PLAUSIBLE_MPH}) AS too_fast
+FROM (SELECT *, date_diff('microsecond', pickup_datetime, dropoff_datetime) / 1e6 AS s FROM {_C} c) x
+GROUP BY period"""
