@@ -246,3 +246,9 @@ def test_yellow_stream_loads_each_file_once(spark, month_files):
     landing_stream.run_until_caught_up(yellow_stream.start_yellow_stream(spark, inbox, dest, ckpt))
     got = yellow_stream.read_yellow_stream_table(spark, dest).count()
     assert got == sum(1 for r in lines if r["line"].strip() != "")
+
+
+def test_load_rejects_period_without_layout(spark, month_files):
+    d, periods, _ = month_files
+    with pytest.raises(ValueError, match="2008-12"):
+        maintenance.load_periods(spark, _new("bad"), d, ["2008-12", periods[0]])
