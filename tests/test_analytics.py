@@ -172,3 +172,14 @@ def test_models_meet_quality_bars(spark, sf_mid):
     y = np.array([r[0] for r in fares])
     yhat = np.array([r[1] for r in fares])
     assert 1 - ((y - yhat) ** 2).sum() / ((y - y.mean()) ** 2).sum() >= 0.8
+
+
+def test_table_sample_keeps_repeats_independently_and_ignores_split(spark, sf_mid):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        small_splits = sorted(map(str, lr.run_sample_landing_trips(spark, sf_mid).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    big_splits = lr.run_sample_landing_trips(spark, sf_mid)
+    assert big_splits.columns == list(LANDING_COLUMNS)
+    assert sorted(map(str, big_splits.collect())) == small_splits
