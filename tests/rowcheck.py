@@ -1,4 +1,4 @@
-"""Row-multiset comparison of Spark results with DuckDB reference queries."""
+"""Row-multiset comparison of Spark results with DuckDB check queries."""
 
 from __future__ import annotations
 

@@ -1,13 +1,13 @@
 """DuckDB SQL twins of the column parsers, for checking job results in a second engine.
 
-Each function returns SQL text for one expression. The reference queries of
+Each function returns SQL text for one expression. The check queries of
 the reports are built from these pieces, written independently of the Spark
 code they check.
 """
 
 from __future__ import annotations
 
-from tripyard.schemas import CANONICAL_YELLOW_FIELDS, COORDINATE_COLUMNS, YELLOW_ERAS
+from tripyard.schemas import CANONICAL_YELLOW_FIELDS, COORDINATE_COLUMNS, YELLOW_ERAS, yellow_source_type
 
 BLANKS_SQL = "' \t\r\n'"
 
@@ -92,8 +92,6 @@ _DUCK_TYPES = {"string": "VARCHAR", "int": "INTEGER", "double": "DOUBLE", "times
 
 
 def _era_expr(era, name: str, type_name: str) -> str:
-    from tripyard.schemas import _YELLOW_SOURCE_TYPES
-
     if name == "taxi_type":
         return "'yellow'"
     if name in ("trip_year", "trip_month"):
@@ -104,7 +102,7 @@ def _era_expr(era, name: str, type_name: str) -> str:
         v = era.defaults[name]
         return f"CAST({v!r} AS {_DUCK_TYPES[type_name]})" if v != "" else "''"
     i = era.fields.index(name)
-    expr = _typed_field(i, _YELLOW_SOURCE_TYPES[name])
+    expr = _typed_field(i, yellow_source_type(name))
     if name in COORDINATE_COLUMNS:
         return f"CAST({expr} AS VARCHAR)"
     return f"CAST({expr} AS {_DUCK_TYPES[type_name]})"

@@ -5,7 +5,7 @@ the iterations run over the graph, not over the trips behind it. Each
 iteration is a join plus a ``groupBy``; lineage is cut with reliable
 ``checkpoint()`` calls into the session's checkpoint folder, so a lost
 executor re-reads the last checkpoint instead of replaying every iteration.
-Only one scalar per iteration (the convergence measure) reaches the driver.
+Only one scalar per iteration (the convergence measure) reaches the Spark driver.
 """
 
 from __future__ import annotations

@@ -337,7 +337,7 @@ def run_landing_file_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables registered as views under their names)
+# Check SQL (DuckDB, over the tables registered as views under their names)
 
 _P = _sql.PARSED_LANDING
 _CSV = ", ".join(f'"{c}"' for c in LANDING_CSV_COLUMNS)

@@ -180,7 +180,7 @@ def run_sql_over_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables registered as views under their names)
+# Check SQL (DuckDB, over the tables registered as views under their names)
 
 CATEGORY_PRODUCT_COUNTS_SQL = """
 SELECT c.productcategoryid, c.name, count(p.productid) AS products

@@ -381,7 +381,7 @@ def run_fare_regression_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables registered as views under their names)
+# Check SQL (DuckDB, over the tables registered as views under their names)
 
 _C = _sql.canonical_yellow()
 _CANON = ", ".join(CANONICAL_YELLOW_COLUMNS)

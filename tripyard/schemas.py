@@ -150,6 +150,11 @@ _YELLOW_SOURCE_TYPES: dict[str, str] = {
     "junk2": "string",
 }
 
+def yellow_source_type(name: str) -> str:
+    """Type name of a yellow-cab source field."""
+    return _YELLOW_SOURCE_TYPES[name]
+
+
 # Canonical coordinate columns; eras with raw coordinates carry them as doubles.
 COORDINATE_COLUMNS: tuple[str, ...] = (
     "pickup_longitude",
