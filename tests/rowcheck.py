@@ -54,9 +54,22 @@ def same_multiset(got_rows, want_rows) -> list:
     return [(a, b) for a, b in zip(got, want) if len(a) != len(b) or not all(_same(x, y) for x, y in zip(a, b))]
 
 
+# DuckDB names of the Spark types that results use.
+DUCK_TYPES = {
+    "string": "VARCHAR",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+}
+
+
 def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """Spark result and SQL result hold the same multiset of rows and the same column names."""
+    """Spark result and SQL result hold the same multiset of rows, column names and column types."""
     rel = con.sql(sql)
     assert list(spark_df.columns) == list(rel.columns), (spark_df.columns, rel.columns)
+    spark_types = [DUCK_TYPES.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in spark_df.schema.fields]
+    assert spark_types == [str(t) for t in rel.types], (spark_types, rel.types)
     diffs = same_multiset([tuple(r) for r in spark_df.collect()], rel.fetchall())
     assert not diffs, diffs[:5]
