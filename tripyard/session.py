@@ -37,11 +37,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
+def filesystem(spark: SparkSession, path: str):
+    """(Hadoop FileSystem for ``path``, the JVM gateway): listing and metadata only, no data."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm = filesystem(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created with :func:`new_work_dir` in this run.
 
     Only for such folders: never pass a path that came from a caller, a setting or the data.
     """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    fs, jvm = filesystem(spark, path)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)

@@ -33,6 +33,7 @@ from tripyard.plans.cleansing import cleanse_trips
 from tripyard.schemas import CLEANSED_PARTITION_COLUMNS, CLEANSED_SCHEMA, DEFAULT_CITY, LANDING_COLUMNS, LANDING_CSV_COLUMNS
 from tripyard.sinks.files import read_partitioned
 from tripyard.sources.csv import LANDING_STREAM_SCHEMA, arrival_time, landing_stream_options
+from tripyard.session import path_exists
 
 # Event-time delay after which a landing row counts as late.
 LATE_AFTER_HOURS = 48
@@ -95,16 +96,11 @@ def _path(out: str, part: str) -> str:
     return f"{out.rstrip('/')}/{part}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
 
 def watermark_before(spark: SparkSession, out: str, batch_id: int, delay_hours: int = LATE_AFTER_HOURS):
     """Watermark for ``batch_id``: latest pickup of all earlier batches minus the delay (None at first)."""
     marks = _path(out, "marks")
-    if not _exists(spark, marks):
+    if not path_exists(spark, marks):
         return None
     row = (
         spark.read.schema("max_pickup timestamp_ntz, batch_id long")
@@ -183,7 +179,7 @@ def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
     schema = ", ".join(
         ["file_name string", "landed_at timestamp_ntz", *[f"{c} string" for c in LANDING_CSV_COLUMNS], "watermark timestamp_ntz"]
     )
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema + ", batch_id long").parquet(path).drop("batch_id")
 
@@ -192,7 +188,7 @@ def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
     """Final trips per pickup zone and hour window over all processed files."""
     path = _path(out, "hourly")
     schema = "pickup_zone string, window_start timestamp_ntz, trips long, batch_id long"
-    counts = spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    counts = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
     total = counts.groupBy("pickup_zone", "window_start").agg(F.sum("trips").alias("trips"))
     return total.select(
         "pickup_zone",
@@ -233,7 +229,7 @@ def read_vendor_totals(spark: SparkSession, out: str) -> DataFrame:
     """The totals published by the latest batch."""
     path = _path(out, "totals")
     schema = "vendor string, trips long, fare_total double, batch_id long"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema).drop("batch_id")
     totals = spark.read.schema(schema).parquet(path)
     latest = totals.agg(F.max("batch_id")).scalar()
