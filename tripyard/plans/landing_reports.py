@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions import sql_text as _sql
-from tripyard.functions.parsing import blank_to_null, parse_number, parse_timestamp, parse_whole, parsed_landing
+from tripyard.functions.parsing import blank_to_null, parse_number, parse_timestamp, parsed_landing
 from tripyard.functions.trips import indicator, seconds_between, tips_rate, uniform_value, unit_hash
 from tripyard.operators.listing import first_rows
 from tripyard.schemas import LANDING_COLUMNS, LANDING_CSV_COLUMNS
