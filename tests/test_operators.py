@@ -129,3 +129,12 @@ def test_cached_scan_keeps_values(spark, tmp_path):
     cached = read_csv(spark, str(path), cache=True)
     assert [tuple(r) for r in cached.collect()] == plain == [("1", " x "), ("2", None)]
     cached.unpersist()
+
+
+def test_command_line_runs_a_report(spark, sf_small, tmp_path):
+    from tripyard.__main__ import main, reports
+
+    assert {"daily_vendor_summary", "category_paths", "harmonize_era_d"} <= set(reports())
+    out = str(tmp_path / "report")
+    main(["report", "category_paths", sf_small, out])
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf_small}/product_categories.parquet").count()
