@@ -208,13 +208,14 @@ def _brute_force_watermark(rows, order, spark):
     return late, counts
 
 
-def test_watermark_stream_matches_per_file_replay(spark, landing_files):
+@pytest.mark.parametrize("files_per_batch", [1, 4, 64])
+def test_watermark_stream_matches_per_file_replay(spark, landing_files, files_per_batch):
     d, order, rows = landing_files
     inbox, out, ckpt = _new("inbox"), _new("wm"), _new("ckpt")
     for wave in _waves(order):
         _copy(d, wave, inbox)
-        landing_stream.run_until_caught_up(landing_stream.start_watermark_stream(spark, inbox, out, ckpt))
-    landing_stream.run_until_caught_up(landing_stream.start_watermark_stream(spark, inbox, out, ckpt))
+        landing_stream.run_until_caught_up(landing_stream.start_watermark_stream(spark, inbox, out, ckpt, files_per_batch=files_per_batch))
+    landing_stream.run_until_caught_up(landing_stream.start_watermark_stream(spark, inbox, out, ckpt, files_per_batch=files_per_batch))
     late, counts = _brute_force_watermark(rows, order, spark)
     assert landing_stream.read_late_rows(spark, out).count() == late
     got = {(r["pickup_zone"], r["window_start"]): r["trips"] for r in landing_stream.read_hourly_counts(spark, out).collect()}

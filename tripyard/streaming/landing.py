@@ -10,9 +10,10 @@ Jobs:
 
 * :func:`start_cleansing_stream` - cleanse every new file once into the
   partitioned trip table (a file sink: exactly-once through its commit log);
-* :func:`start_watermark_stream` - per-row 48-hour event-time watermark: late
-  rows go to a side folder with the watermark that rejected them, on-time rows
-  to the main folder, and hourly zone counts of on-time rows to a count folder;
+* :func:`start_watermark_stream` - per-row 48-hour event-time watermark that
+  advances file by file (many files may share a micro-batch): late rows go to
+  a side folder with the watermark that rejected them, on-time rows to the
+  main folder, and hourly zone counts of on-time rows to a count folder;
 * :func:`start_vendor_totals_stream` - running trip counts and fare totals per
   vendor kept in Spark's state store;
 * :func:`start_dedupe_stream` - pass each distinct trip once, using the state
@@ -24,7 +25,7 @@ when a batch is replayed after a failure, so every job is exactly-once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -97,8 +98,8 @@ def _path(out: str, part: str) -> str:
 
 
 
-def watermark_before(spark: SparkSession, out: str, batch_id: int, delay_hours: int = LATE_AFTER_HOURS):
-    """Watermark for ``batch_id``: latest pickup of all earlier batches minus the delay (None at first)."""
+def latest_pickup_before(spark: SparkSession, out: str, batch_id: int):
+    """Latest parsed pickup over all batches before ``batch_id`` (a literal), or None at first."""
     marks = _path(out, "marks")
     if not path_exists(spark, marks):
         return None
@@ -111,18 +112,38 @@ def watermark_before(spark: SparkSession, out: str, batch_id: int, delay_hours:
     )
     if row is None or row["m"] is None:
         return None
-    return F.lit(row["m"]).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
+    return F.lit(row["m"]).cast("timestamp_ntz")
 
 
-def split_by_watermark(batch: DataFrame, watermark) -> tuple[DataFrame, DataFrame]:
-    """(on-time rows, late rows with their watermark) of one batch; rows without a pickup are on time."""
+def file_watermarks(rows: DataFrame, carried, delay_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """One row per file of a batch: its watermark, from every file that arrived before it.
+
+    Files are ordered by (landed_at, file_name); a file's watermark is the
+    latest pickup among earlier files of this batch and all earlier batches
+    (``carried``), minus the delay. The window runs over one row per file, so
+    its size is the batch's file count, not its rows.
+    """
+    per_file = rows.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"), F.max(parse_timestamp("pickup_time")).alias("max_pickup")
+    )
+    earlier = Window.orderBy("landed_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.max("max_pickup").over(earlier)
+    if carried is not None:
+        latest = F.greatest(latest, carried)
+    return per_file.select("file_name", (latest - F.expr(f"INTERVAL {int(delay_hours)} HOURS")).alias("watermark"))
+
+
+def split_by_watermark(batch: DataFrame, watermarks: DataFrame, max_files: int) -> tuple[DataFrame, DataFrame]:
+    """(on-time rows, late rows with their file's watermark); rows without a parsed pickup are on time.
+
+    The per-file watermark table has at most ``max_files`` rows, so it is broadcast.
+    """
     pickup = parse_timestamp("pickup_time")
-    if watermark is None:
-        late = batch.filter(F.lit(False)).withColumn("watermark", F.lit(None).cast("timestamp_ntz"))
-        return batch, late
-    is_late = pickup.isNotNull() & (pickup < watermark)
-    late = batch.filter(is_late).withColumn("watermark", watermark)
-    on_time = batch.filter(~is_late)
+    small = F.broadcast(watermarks) if max_files <= 100_000 else watermarks
+    tagged = batch.join(small, "file_name", "left")
+    is_late = pickup.isNotNull() & F.col("watermark").isNotNull() & (pickup < F.col("watermark"))
+    late = tagged.filter(is_late)
+    on_time = tagged.filter(~is_late).drop("watermark")
     return on_time, late
 
 
@@ -139,15 +160,15 @@ def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def watermark_batch(out: str, delay_hours: int = LATE_AFTER_HOURS):
+def watermark_batch(out: str, delay_hours: int = LATE_AFTER_HOURS, max_files: int = 1):
     """The ``foreachBatch`` function of the watermark stream, writing under ``out``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*LANDING_COLUMNS).persist()
         try:
-            wm = watermark_before(spark, out, batch_id, delay_hours)
-            on_time, late = split_by_watermark(rows, wm)
+            carried = latest_pickup_before(spark, out, batch_id)
+            on_time, late = split_by_watermark(rows, file_watermarks(rows, carried, delay_hours), max_files)
             _overwrite(late, _path(out, f"late/batch_id={batch_id}"))
             _overwrite(on_time, _path(out, f"on_time/batch_id={batch_id}"))
             _overwrite(hourly_zone_counts(on_time), _path(out, f"hourly/batch_id={batch_id}"))
@@ -161,12 +182,28 @@ def watermark_batch(out: str, delay_hours: int = LATE_AFTER_HOURS):
 
 
 def start_watermark_stream(
-    spark: SparkSession, src: str, out: str, checkpoint: str, delay_hours: int = LATE_AFTER_HOURS
+    spark: SparkSession,
+    src: str,
+    out: str,
+    checkpoint: str,
+    delay_hours: int = LATE_AFTER_HOURS,
+    files_per_batch: int = 64,
 ) -> StreamingQuery:
-    """Route landing rows by a per-row event-time watermark, one landing file per micro-batch."""
+    """Route landing rows by a per-row event-time watermark that advances file by file.
+
+    Up to ``files_per_batch`` files share a micro-batch; each file still gets
+    the watermark of the files that arrived before it, so the result does not
+    depend on how files are grouped into batches.
+    """
+    stream = (
+        spark.readStream.schema(LANDING_STREAM_SCHEMA)
+        .options(**landing_stream_options())
+        .option("maxFilesPerTrigger", files_per_batch)
+        .csv(src)
+        .select(F.col("_metadata.file_name").alias("file_name"), arrival_time(spark).alias("landed_at"), *LANDING_CSV_COLUMNS)
+    )
     return (
-        landing_stream(spark, src, one_file_per_batch=True)
-        .writeStream.foreachBatch(watermark_batch(out, delay_hours))
+        stream.writeStream.foreachBatch(watermark_batch(out, delay_hours, files_per_batch))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
