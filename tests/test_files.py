@@ -209,3 +209,16 @@ def test_validation_splits_input_exactly(spark, landing_dir):
     reasons = {r["vendor"]: r["reason"] for r in quarantined}
     # ' CMT' has a slash date, 'vts' a year-only pickup (valid) but '-' as total, the empty row no pickup.
     assert reasons[" CMT"] == "bad_pickup_time" and reasons["vts"] == "bad_total" and reasons[None] == "bad_pickup_time"
+
+
+def test_line_parser_fails_naming_a_period_without_layout(spark):
+    from tripyard.plans.yellow import canonical_rows
+
+    # Made-up lines: one valid era-D line and one from a month before the first layout.
+    lines = spark.createDataFrame(
+        [("2017-01", "1,2017-01-19 15:06:18,2017-01-19 15:11:18,2,0.51,1,N,225,105,1,6.28,0,0.5,1.25,0,0.3,8.33"), ("2008-12", "x,y")],
+        "period string, line string",
+    )
+    with pytest.raises(Exception, match="2008-12"):
+        canonical_rows(lines).collect()
+    assert canonical_rows(lines.filter("period = '2017-01'")).count() == 1
