@@ -253,3 +253,15 @@ def test_load_rejects_period_without_layout(spark, month_files):
     d, periods, _ = month_files
     with pytest.raises(ValueError, match="2008-12"):
         maintenance.load_periods(spark, _new("bad"), d, ["2008-12", periods[0]])
+
+
+def test_partition_health_counts_files_and_rows(spark, landing_files):
+    d, order, rows = landing_files
+    dest = _new("health") + "/t"
+    for n in order[:4]:
+        run_cleansing(spark, f"{d}/{n}", dest)
+    health = maintenance.partition_health(spark, dest).collect()
+    files_on_disk = glob.glob(f"{dest}/**/*.parquet", recursive=True)
+    assert sum(r["files"] for r in health) == len(files_on_disk)
+    assert sum(r["bytes"] for r in health) == sum(os.path.getsize(f) for f in files_on_disk)
+    assert sum(r["rows"] for r in health) == sum(1 for r in rows if r["file_name"] in set(order[:4]))
