@@ -222,20 +222,35 @@ def test_watermark_stream_matches_per_file_replay(spark, landing_files, files_pe
     assert got == dict(counts)
 
 
-def test_vendor_totals_and_dedupe_streams(spark, landing_files):
+def test_vendor_totals_stream(spark, landing_files):
     d, order, rows = landing_files
     inbox, out, ckpt = _new("inbox"), _new("vendors"), _new("ckpt")
-    dd_dest, dd_ckpt = _new("dedupe") + "/t", _new("ckpt")
     for wave in _waves(order):
         _copy(d, wave, inbox)
         landing_stream.run_until_caught_up(landing_stream.start_vendor_totals_stream(spark, inbox, out, ckpt))
-        landing_stream.run_until_caught_up(landing_stream.start_dedupe_stream(spark, inbox, dd_dest, dd_ckpt))
     got = {r["vendor"]: r["trips"] for r in landing_stream.read_vendor_totals(spark, out).collect()}
     want = Counter(r["vendor"] if r["vendor"] != "" else None for r in rows)
     assert got == dict(want)
-    distinct = {tuple(None if r[c] == "" else r[c] for c in LANDING_CSV_COLUMNS) for r in rows}
-    deduped = landing_stream.read_deduped(spark, dd_dest).collect()
-    assert len(deduped) == len(distinct)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3, 64])
+def test_dedupe_stream_keeps_first_arrival_whatever_the_batch_size(spark, landing_files, files_per_batch):
+    d, order, rows = landing_files
+    inbox, dest, ckpt = _new("inbox"), _new("dedupe"), _new("ckpt")
+    for wave in _waves(order):
+        _copy(d, wave, inbox)
+        q = landing_stream.start_dedupe_stream(spark, inbox, dest, ckpt, files_per_batch=files_per_batch)
+        landing_stream.run_until_caught_up(q)
+    landing_stream.run_until_caught_up(landing_stream.start_dedupe_stream(spark, inbox, dest, ckpt, files_per_batch))
+    got = landing_stream.read_deduped(spark, dest).collect()
+    first: dict[tuple, tuple] = {}
+    for r in rows:
+        key = tuple(None if r[c] == "" else r[c] for c in LANDING_CSV_COLUMNS)
+        seen = (r["landed_at"], r["file_name"])
+        if key not in first or seen < first[key]:
+            first[key] = seen
+    want = [(f, t, *k) for k, (t, f) in first.items()]
+    assert not same_multiset([tuple(r) for r in got], want)
 
 
 def test_yellow_stream_loads_each_file_once(spark, month_files):

@@ -16,8 +16,8 @@ Jobs:
   main folder, and hourly zone counts of on-time rows to a count folder;
 * :func:`start_vendor_totals_stream` - running trip counts and fare totals per
   vendor kept in Spark's state store;
-* :func:`start_dedupe_stream` - pass each distinct trip once, using the state
-  store's duplicate tracking.
+* :func:`start_dedupe_stream` - pass each distinct trip once, from its first
+  arrival, with the earliest arrival per trip kept in the state store.
 
 Outputs written from ``foreachBatch`` are keyed by batch id and overwritten
 when a batch is replayed after a failure, so every job is exactly-once.
@@ -277,23 +277,76 @@ def read_vendor_totals(spark: SparkSession, out: str) -> DataFrame:
 # Duplicate-free trip stream
 
 
-def start_dedupe_stream(spark: SparkSession, src: str, dest: str, checkpoint: str) -> StreamingQuery:
-    """Pass each distinct trip (all ten CSV columns) once, from its first arrival.
+def first_arrivals_batch(dest: str):
+    """The ``foreachBatch`` function of the dedupe stream, writing passed trips under ``dest``.
 
-    Files are taken one per micro-batch in arrival order, so the copy that
-    passes is the earliest; seen trips are kept in the state store (use the
-    RocksDB provider when the number of distinct trips is large).
+    Each trigger receives the trips it touched with their first arrival from
+    the state store. Files arrive in (landed_at, file_name) order, so a trip
+    is new exactly when its first arrival is later than every first arrival
+    passed before; that threshold is one value kept beside the output.
     """
-    rows = landing_stream(spark, src, one_file_per_batch=True).dropDuplicates(list(LANDING_CSV_COLUMNS))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        marks = _path(dest, "_marks")
+        first = F.col("first")
+        new = batch
+        if path_exists(spark, marks):
+            previous = (
+                spark.read.schema("last_first struct<landed_at: timestamp_ntz, file_name: string>, batch_id long")
+                .parquet(marks)
+                .filter(F.col("batch_id") < batch_id)
+            )
+            row = previous.agg(F.max("last_first").alias("m")).select(
+                F.col("m.landed_at").cast("string").alias("t"), F.col("m.file_name").alias("f")
+            ).first()
+            if row is not None and row["t"] is not None:
+                threshold = F.struct(F.lit(row["t"]).cast("timestamp_ntz").alias("landed_at"), F.lit(row["f"]).alias("file_name"))
+                new = batch.filter(first > threshold)
+        out = new.select(
+            first.getField("file_name").alias("file_name"), first.getField("landed_at").alias("landed_at"), *LANDING_CSV_COLUMNS
+        )
+        trips_path = _path(dest, f"trips/batch_id={batch_id}")
+        _overwrite(out, trips_path)
+        # The threshold for later batches comes from what was just written: the stateful plan runs once.
+        written = spark.read.parquet(trips_path)
+        last = written.agg(F.max(F.struct("landed_at", "file_name")).alias("last_first"))
+        _overwrite(last, _path(marks, f"batch_id={batch_id}"))
+
+    return process
+
+
+def start_dedupe_stream(
+    spark: SparkSession, src: str, dest: str, checkpoint: str, files_per_batch: int = 64
+) -> StreamingQuery:
+    """Pass each distinct trip (all ten CSV columns, '' as NULL) once, from its first arrival.
+
+    The state store keeps each trip's earliest (landed_at, file_name), so
+    repeats inside one micro-batch and across batches resolve to the first
+    arrival whatever the batch size; use the RocksDB provider when the number
+    of distinct trips is large.
+    """
+    rows = (
+        spark.readStream.schema(LANDING_STREAM_SCHEMA)
+        .options(**landing_stream_options())
+        .option("maxFilesPerTrigger", files_per_batch)
+        .csv(src)
+        .select(F.col("_metadata.file_name").alias("file_name"), arrival_time(spark).alias("landed_at"), *LANDING_CSV_COLUMNS)
+    )
+    firsts = rows.groupBy(*LANDING_CSV_COLUMNS).agg(F.min(F.struct("landed_at", "file_name")).alias("first"))
     return (
-        rows.writeStream.format("parquet")
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(first_arrivals_batch(dest))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(dest)
+        .start()
     )
 
 
 def read_deduped(spark: SparkSession, dest: str) -> DataFrame:
+    """Every trip the dedupe stream passed, once, with the file and time of its first arrival."""
     schema = ", ".join(["file_name string", "landed_at timestamp_ntz", *[f"{c} string" for c in LANDING_CSV_COLUMNS]])
-    return spark.read.schema(schema).parquet(dest)
+    path = _path(dest, "trips")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema + ", batch_id long").parquet(path).drop("batch_id")
