@@ -1,10 +1,10 @@
 """Structured Streaming over the landing zone.
 
 Landing files are read as a file stream with the declared all-text schema
-(the header is checked against it). With ``one_file_per_batch`` each micro-
-batch holds exactly one file, taken in arrival (modification-time) order, so
-"earlier files" means "earlier micro-batches". Progress lives in the query's
-checkpoint folder; a restart resumes after the last committed batch.
+(the header is checked against it), oldest first by modification time, which
+is the arrival time, with a cap on the files of one micro-batch. Progress
+lives in the query's checkpoint folder; a restart resumes after the last
+committed batch.
 
 Jobs:
 
@@ -40,11 +40,15 @@ from tripyard.session import path_exists
 LATE_AFTER_HOURS = 48
 
 
-def landing_stream(spark: SparkSession, src: str, one_file_per_batch: bool = True) -> DataFrame:
-    """Streaming landing rows: file name, arrival time and the ten text columns ('' read as NULL)."""
+def landing_stream(spark: SparkSession, src: str, files_per_batch: int | None = None) -> DataFrame:
+    """Streaming landing rows: file name, arrival time and the ten text columns ('' read as NULL).
+
+    ``files_per_batch`` caps the files of one micro-batch, so a large backlog
+    is worked off in bounded batches, oldest files first.
+    """
     reader = spark.readStream.schema(LANDING_STREAM_SCHEMA).options(**landing_stream_options())
-    if one_file_per_batch:
-        reader = reader.option("maxFilesPerTrigger", 1)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     df = reader.csv(src)
     return df.select(
         F.col("_metadata.file_name").alias("file_name"),
@@ -66,14 +70,14 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
 
 
 def start_cleansing_stream(
-    spark: SparkSession, src: str, dest: str, checkpoint: str, city: str = DEFAULT_CITY
+    spark: SparkSession, src: str, dest: str, checkpoint: str, city: str = DEFAULT_CITY, files_per_batch: int = 1000
 ) -> StreamingQuery:
     """Cleanse each new landing file once and append it to the partitioned trip table at ``dest``.
 
     Stateless: a late row lands in the partition of its own pickup text. Files
     already present are processed, then the query stops.
     """
-    rows = cleanse_trips(landing_stream(spark, src, one_file_per_batch=False), city)
+    rows = cleanse_trips(landing_stream(spark, src, files_per_batch), city)
     return (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -195,15 +199,9 @@ def start_watermark_stream(
     the watermark of the files that arrived before it, so the result does not
     depend on how files are grouped into batches.
     """
-    stream = (
-        spark.readStream.schema(LANDING_STREAM_SCHEMA)
-        .options(**landing_stream_options())
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(src)
-        .select(F.col("_metadata.file_name").alias("file_name"), arrival_time(spark).alias("landed_at"), *LANDING_CSV_COLUMNS)
-    )
     return (
-        stream.writeStream.foreachBatch(watermark_batch(out, delay_hours, files_per_batch))
+        landing_stream(spark, src, files_per_batch)
+        .writeStream.foreachBatch(watermark_batch(out, delay_hours, files_per_batch))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -246,14 +244,16 @@ def vendor_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def start_vendor_totals_stream(spark: SparkSession, src: str, out: str, checkpoint: str) -> StreamingQuery:
+def start_vendor_totals_stream(
+    spark: SparkSession, src: str, out: str, checkpoint: str, files_per_batch: int = 1000
+) -> StreamingQuery:
     """Keep running totals per vendor in the state store; each batch publishes the full totals."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, _path(out, f"totals/batch_id={batch_id}"))
 
     return (
-        vendor_totals(landing_stream(spark, src, one_file_per_batch=False))
+        vendor_totals(landing_stream(spark, src, files_per_batch))
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
@@ -326,13 +326,7 @@ def start_dedupe_stream(
     arrival whatever the batch size; use the RocksDB provider when the number
     of distinct trips is large.
     """
-    rows = (
-        spark.readStream.schema(LANDING_STREAM_SCHEMA)
-        .options(**landing_stream_options())
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(src)
-        .select(F.col("_metadata.file_name").alias("file_name"), arrival_time(spark).alias("landed_at"), *LANDING_CSV_COLUMNS)
-    )
+    rows = landing_stream(spark, src, files_per_batch)
     firsts = rows.groupBy(*LANDING_CSV_COLUMNS).agg(F.min(F.struct("landed_at", "file_name")).alias("first"))
     return (
         firsts.writeStream.outputMode("update")
