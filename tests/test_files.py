@@ -222,3 +222,15 @@ def test_line_parser_fails_naming_a_period_without_layout(spark):
     with pytest.raises(Exception, match="2008-12"):
         canonical_rows(lines).collect()
     assert canonical_rows(lines.filter("period = '2017-01'")).count() == 1
+
+
+def test_storage_options_apply_to_one_read_only(spark, landing_dir):
+    # A made-up file-system setting: accepted for this read, absent from the session afterwards.
+    opts = {"fs.example.account.key": "not-a-real-key"}
+    uri = "file://" + landing_dir
+    rows = read_csv(spark, uri, storage_options=opts).count()
+    assert rows == len(LANDING_LINES)
+    assert spark.conf.get("fs.example.account.key", None) is None
+    assert spark.sparkContext._jsc.hadoopConfiguration().get("fs.example.account.key") is None
+    with pytest.raises(ValueError):
+        read_csv(spark, uri, storage_options={"spark.sql.shuffle.partitions": "1"})

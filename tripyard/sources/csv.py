@@ -76,14 +76,21 @@ def read_csv(
     multi_line: bool | None = None,
     enforce_schema: bool = True,
     cache: bool = False,
+    storage_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Scan delimited text.
 
     Without ``schema`` the header names the columns and every column is text.
     With ``schema`` fields bind by position and the header line is skipped.
+    ``storage_options`` are Hadoop file-system settings for this read only
+    (for example ``fs.azure.account.key.<account>.dfs.core.windows.net``);
+    they never change the session's configuration.
     """
+    for key in storage_options or {}:
+        if not key.startswith("fs."):
+            raise ValueError(f"storage option {key!r} is not a file-system setting (fs.*)")
     reader = spark.read.options(
-        **csv_options(sep, header, encoding, line_sep, mode, multi_line, enforce_schema)
+        **csv_options(sep, header, encoding, line_sep, mode, multi_line, enforce_schema), **(storage_options or {})
     )
     if schema is not None:
         reader = reader.schema(schema)
