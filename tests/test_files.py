@@ -234,3 +234,11 @@ def test_storage_options_apply_to_one_read_only(spark, landing_dir):
     assert spark.sparkContext._jsc.hadoopConfiguration().get("fs.example.account.key") is None
     with pytest.raises(ValueError):
         read_csv(spark, uri, storage_options={"spark.sql.shuffle.partitions": "1"})
+
+
+def test_register_folder_finds_every_table(spark, sf_small):
+    from tripyard.sources.tables import register_folder
+
+    names = register_folder(spark, sf_small)
+    assert {"landing_trips", "yellow_trip_lines", "catalog_products", "product_categories"} <= set(names)
+    assert spark.sql("SELECT count(*) FROM product_categories").first()[0] > 0

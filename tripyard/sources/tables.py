@@ -32,3 +32,17 @@ def register_tables(
         reader.load(table_path(root, name, fmt)).createOrReplaceTempView(name.lower())
         registered.append(name.lower())
     return registered
+
+
+def table_names(spark: SparkSession, root: str, fmt: str = "parquet") -> list[str]:
+    """Names of the tables stored in ``root`` as ``<name>.<fmt>`` (a listing; no data is read)."""
+    from tripyard.session import filesystem
+
+    fs, jvm = filesystem(spark, root)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*.{fmt}")) or []
+    return sorted(st.getPath().getName()[: -len(fmt) - 1] for st in found)
+
+
+def register_folder(spark: SparkSession, root: str, fmt: str = "parquet") -> list[str]:
+    """Register every table of the folder as a temporary view under its own name."""
+    return register_tables(spark, root, table_names(spark, root, fmt), fmt)
