@@ -113,18 +113,24 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
             .agg(F.min("comp").alias("m"))
         )
         stepped = labels.join(nbr, "node", "left").select(
-            "node", F.least(F.col("comp"), F.coalesce(F.col("m"), F.col("comp"))).alias("comp")
+            "node",
+            F.least(F.col("comp"), F.coalesce(F.col("m"), F.col("comp"))).alias("comp"),
+            F.col("comp").alias("old"),
         )
         # Pointer jumping: adopt the label of the node named by the label.
         jump = stepped.select(F.col("node").alias("comp"), F.col("comp").alias("comp2"))
-        new = stepped.join(jump, "comp", "left").select(
-            "node", F.least(F.col("comp"), F.coalesce(F.col("comp2"), F.col("comp"))).alias("comp")
-        )
-        new = new.checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("comp", "old"), "node").filter(F.col("comp") != F.col("old")).count()
+        new = (
+            stepped.join(jump, "comp", "left")
+            .select(
+                "node",
+                F.least(F.col("comp"), F.coalesce(F.col("comp2"), F.col("comp"))).alias("comp"),
+                "old",
+            )
+            .checkpoint()
         )
-        labels = new
+        # The previous label travels with each node, so convergence needs no join.
+        changed = new.filter(F.col("comp") != F.col("old")).count()
+        labels = new.select("node", "comp")
         if changed == 0:
             break
     return labels
