@@ -242,3 +242,13 @@ def test_register_folder_finds_every_table(spark, sf_small):
     names = register_folder(spark, sf_small)
     assert {"landing_trips", "yellow_trip_lines", "catalog_products", "product_categories"} <= set(names)
     assert spark.sql("SELECT count(*) FROM product_categories").first()[0] > 0
+
+
+def test_command_line_cleanse_and_monthly_load(spark, landing_dir, month_dir):
+    from tripyard.__main__ import main
+
+    work = tempfile.mkdtemp(prefix="run-cli-", dir="/tmp")
+    main(["cleanse", landing_dir, f"{work}/trips"])
+    assert read_cleansed(spark, f"{work}/trips").count() == len(LANDING_LINES)
+    main(["load-yellow", month_dir, f"{work}/yellow", "--periods", "2016-06", "2016-07", "--max-files", "2"])
+    assert read_yellow_monthly(spark, f"{work}/yellow").count() == 2
