@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripyard.plans import landing_analytics, landing_reports, yellow
 
@@ -46,3 +47,30 @@ def test_groups_are_reduced_before_the_shuffle(spark, sf_small, run):
 def test_yellow_lines_are_parsed_in_one_pass(spark, sf_small):
     plan = _plan(yellow.run_monthly_yellow_revenue(spark, sf_small))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_upsert_reads_only_touched_folders(spark, tmp_path):
+    from tripyard.plans import maintenance
+    from tripyard.schemas import CLEANSED_PARTITION_COLUMNS, LANDING_CSV_COLUMNS
+
+    # Made-up landing rows on three different days.
+    def rows(days):
+        return spark.createDataFrame(
+            [
+                (f"f{d}.csv", f"2020-03-0{d} 12:00:00", "VTS", "1", "2", "60", f"2020-03-0{d} 10:00:00", f"2020-03-0{d} 10:01:00", "5.00", "1.00", "6.00", None)
+                for d in days
+            ],
+            "file_name string, landed_at string, " + ", ".join(f"{c} string" for c in LANDING_CSV_COLUMNS),
+        ).withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))
+
+    table = str(tmp_path / "trips")
+    maintenance.merge_trips(spark, table, rows([1, 2, 3]))
+    batch = rows([2])
+    placed = maintenance.cleanse_trips(batch)
+    existing = maintenance.read_merged(spark, table).filter(
+        maintenance.touched_folders(placed, list(CLEANSED_PARTITION_COLUMNS))
+    )
+    plan = _plan(existing)
+    assert re.search(r"PartitionFilters: \[.+\]", plan)
+    assert existing.select("day").distinct().collect()[0]["day"] == "02"
+    assert existing.count() == 1
