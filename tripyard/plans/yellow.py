@@ -263,6 +263,28 @@ def speed_outliers(rows: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataF
     )
 
 
+def weekday_hour_demand(rows: DataFrame) -> DataFrame:
+    """Per ISO weekday (1 Monday .. 7 Sunday) and hour of pickup: trips, mean fare and mean distance.
+
+    Rows without a pickup time are left out. The grouping has at most 168
+    keys, so the partial aggregate before the shuffle leaves one row per key
+    and task whatever the size of the table.
+    """
+    pickup = F.col("pickup_datetime")
+    return (
+        rows.filter(pickup.isNotNull())
+        .groupBy(
+            (F.weekday(pickup) + 1).cast("int").alias("iso_weekday"),
+            F.hour(pickup).cast("int").alias("pickup_hour"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.avg("fare_amount").alias("mean_fare"),
+            F.avg("trip_distance").alias("mean_distance"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Runners over a folder of tables
 
@@ -335,6 +357,10 @@ def run_yellow_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
     return speed_outliers(_rows(spark, root))
 
 
+def run_yellow_weekday_hour_demand(spark: SparkSession, root: str) -> DataFrame:
+    return weekday_hour_demand(_rows(spark, root))
+
+
 def run_fare_per_mile_by_year(spark: SparkSession, root: str) -> DataFrame:
     return fare_per_mile_by_year(_rows(spark, root))
 
@@ -497,3 +523,8 @@ SELECT period,
        count(*) FILTER (WHERE trip_distance IS NOT NULL AND s > 0 AND trip_distance / (s / 3600.0) > {MAX_PLAUSIBLE_MPH}) AS too_fast
 FROM (SELECT *, date_diff('microsecond', pickup_datetime, dropoff_datetime) / 1e6 AS s FROM {_C} c) x
 GROUP BY period"""
+
+YELLOW_WEEKDAY_HOUR_DEMAND_SQL = f"""
+SELECT CAST(isodow(pickup_datetime) AS INTEGER) AS iso_weekday, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+       count(*) AS trips, avg(fare_amount) AS mean_fare, avg(trip_distance) AS mean_distance
+FROM {_C} c WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2"""
