@@ -251,6 +251,25 @@ def payment_category_mix(rows: DataFrame) -> DataFrame:
     return _share_within(counts, ["trip_year"])
 
 
+def tip_rate_by_payment(rows: DataFrame) -> DataFrame:
+    """Per pickup year and harmonised payment category: trips, tipped trips, their share and the mean tip rate.
+
+    The tip rate is tip over fare, averaged over trips with a positive fare
+    and a known tip; it is NULL for a group without such trips. Cash tips are
+    not recorded in the trip data, so the category explains most of the gap.
+    """
+    fare, tip = F.col("fare_amount"), F.col("tip_amount")
+    rated = F.when((fare > 0) & tip.isNotNull(), tip / fare)
+    agg = rows.groupBy("trip_year", payment_category("payment_type").alias("payment_category")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(tip > 0).alias("tipped"),
+        F.avg(rated).alias("mean_tip_rate"),
+    )
+    return agg.select(
+        "trip_year", "payment_category", "trips", "tipped",
+        (F.col("tipped") / F.col("trips")).alias("tipped_share"), "mean_tip_rate",
+    )
+
 def speed_outliers(rows: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataFrame:
     """Per month file: trips with distance and both times, those ending before they start, and impossibly fast ones."""
     secs = seconds_between("pickup_datetime", "dropoff_datetime")
@@ -353,6 +372,10 @@ def run_payment_category_mix(spark: SparkSession, root: str) -> DataFrame:
     return payment_category_mix(_rows(spark, root))
 
 
+def run_yellow_tip_rate_by_payment(spark: SparkSession, root: str) -> DataFrame:
+    return tip_rate_by_payment(_rows(spark, root))
+
+
 def run_yellow_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
     return speed_outliers(_rows(spark, root))
 
@@ -528,3 +551,10 @@ YELLOW_WEEKDAY_HOUR_DEMAND_SQL = f"""
 SELECT CAST(isodow(pickup_datetime) AS INTEGER) AS iso_weekday, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
        count(*) AS trips, avg(fare_amount) AS mean_fare, avg(trip_distance) AS mean_distance
 FROM {_C} c WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2"""
+
+YELLOW_TIP_RATE_BY_PAYMENT_SQL = f"""
+SELECT trip_year, payment_category, count(*) AS trips, count(*) FILTER (WHERE tip_amount > 0) AS tipped,
+       count(*) FILTER (WHERE tip_amount > 0) / count(*) AS tipped_share,
+       avg(CASE WHEN fare_amount > 0 AND tip_amount IS NOT NULL THEN tip_amount / fare_amount END) AS mean_tip_rate
+FROM (SELECT *, {_payment_category_sql('payment_type')} AS payment_category FROM {_C} c) x
+GROUP BY 1, 2"""
