@@ -304,6 +304,28 @@ def weekday_hour_demand(rows: DataFrame) -> DataFrame:
     )
 
 
+def usable_coordinate(c: str, bound: float) -> Column:
+    """A canonical coordinate text that reads as a number other than 0 within [-bound, bound]."""
+    v = F.col(c).try_cast("double")
+    return v.isNotNull() & (v != 0) & v.between(-bound, bound)
+
+
+def zone_backfill_need(rows: DataFrame) -> DataFrame:
+    """Per month file: trips, trips without a pickup zone (NULL or 0), and those of them with usable pickup coordinates.
+
+    The older layouts carry coordinates instead of zone ids; the last count is
+    how many trips a point-in-zone lookup could place.
+    """
+    zone = F.col("pickup_location_id")
+    without_zone = zone.isNull() | (zone == 0)
+    located = usable_coordinate("pickup_longitude", 180.0) & usable_coordinate("pickup_latitude", 90.0)
+    return rows.groupBy("period").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(without_zone).alias("without_zone"),
+        F.count_if(without_zone & located).alias("with_coordinates"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Runners over a folder of tables
 
@@ -376,6 +398,10 @@ def run_yellow_tip_rate_by_payment(spark: SparkSession, root: str) -> DataFrame:
     return tip_rate_by_payment(_rows(spark, root))
 
 
+def run_yellow_zone_backfill_need(spark: SparkSession, root: str) -> DataFrame:
+    return zone_backfill_need(_rows(spark, root))
+
+
 def run_yellow_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
     return speed_outliers(_rows(spark, root))
 
@@ -558,3 +584,11 @@ SELECT trip_year, payment_category, count(*) AS trips, count(*) FILTER (WHERE ti
        avg(CASE WHEN fare_amount > 0 AND tip_amount IS NOT NULL THEN tip_amount / fare_amount END) AS mean_tip_rate
 FROM (SELECT *, {_payment_category_sql('payment_type')} AS payment_category FROM {_C} c) x
 GROUP BY 1, 2"""
+
+YELLOW_ZONE_BACKFILL_NEED_SQL = f"""
+SELECT period, count(*) AS trips,
+       count(*) FILTER (WHERE pickup_location_id IS NULL OR pickup_location_id = 0) AS without_zone,
+       count(*) FILTER (WHERE (pickup_location_id IS NULL OR pickup_location_id = 0)
+                          AND lon <> 0 AND lon BETWEEN -180 AND 180 AND lat <> 0 AND lat BETWEEN -90 AND 90) AS with_coordinates
+FROM (SELECT *, TRY_CAST(pickup_longitude AS DOUBLE) AS lon, TRY_CAST(pickup_latitude AS DOUBLE) AS lat FROM {_C} c) x
+GROUP BY period"""
