@@ -59,6 +59,29 @@ def zone_flow_matrix(df: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("trips"), F.avg("duration_sec").alias("mean_seconds"))
 
 
+def zone_net_flow(df: DataFrame) -> DataFrame:
+    """Per zone: trips starting there, trips ending there, and the net outflow (starts minus ends).
+
+    One scan: every row becomes its pickup side and its drop-off side before
+    the partial aggregate, so the shuffle carries one row per zone and task.
+    A NULL zone on one side leaves that side out.
+    """
+    p = parsed_landing(df)
+    sides = F.explode(
+        F.array(
+            F.struct(F.col("pickup_zone_id").alias("zone"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+            F.struct(F.col("dropoff_zone_id").alias("zone"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
+        )
+    )
+    counts = (
+        p.select(sides.alias("side"))
+        .select("side.*")
+        .filter(F.col("zone").isNotNull())
+        .groupBy("zone")
+        .agg(F.sum("starts").alias("pickups"), F.sum("ends").alias("dropoffs"))
+    )
+    return counts.withColumn("net_outflow", F.col("pickups") - F.col("dropoffs"))
+
 def _zone_hour_counts(df: DataFrame) -> DataFrame:
     p = parsed_landing(df).filter(F.col("pickup_ts").isNotNull() & F.col("pickup_zone_id").isNotNull())
     return p.groupBy(F.col("pickup_zone_id").alias("pickup_zone"), F.hour("pickup_ts").alias("hour")).agg(
@@ -271,6 +294,10 @@ def run_zone_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
     return zone_flow_matrix(landing(spark, root))
 
 
+def run_zone_net_flow(spark: SparkSession, root: str) -> DataFrame:
+    return zone_net_flow(landing(spark, root))
+
+
 def run_hourly_zone_demand(spark: SparkSession, root: str) -> DataFrame:
     return hourly_zone_demand(landing(spark, root))
 
@@ -353,6 +380,13 @@ SELECT pickup_zone_id AS pickup_zone, dropoff_zone_id AS dropoff_zone, count(*)
        avg(duration_sec) AS mean_seconds
 FROM {_P} p GROUP BY 1, 2"""
 
+ZONE_NET_FLOW_SQL = f"""
+SELECT zone, count(*) FILTER (WHERE side = 'start') AS pickups, count(*) FILTER (WHERE side = 'end') AS dropoffs,
+       count(*) FILTER (WHERE side = 'start') - count(*) FILTER (WHERE side = 'end') AS net_outflow
+FROM (SELECT pickup_zone_id AS zone, 'start' AS side FROM {_P} p
+      UNION ALL SELECT dropoff_zone_id AS zone, 'end' AS side FROM {_P} p) x
+WHERE zone IS NOT NULL GROUP BY zone"""
+
 _ZONE_HOURS = f"""
 SELECT pickup_zone_id AS pickup_zone, CAST(hour(pickup_ts) AS INTEGER) AS hour, count(*) AS trips
 FROM {_P} p WHERE pickup_ts IS NOT NULL AND pickup_zone_id IS NOT NULL GROUP BY 1, 2"""
