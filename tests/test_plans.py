@@ -12,6 +12,7 @@ from tripyard.plans import landing_analytics, landing_reports, yellow
 NARROW_REPORTS = {
     "daily_vendor_summary": landing_reports.run_daily_vendor_summary,
     "zone_flow_matrix": landing_reports.run_zone_flow_matrix,
+    "zone_net_flow": landing_reports.run_zone_net_flow,
     "busiest_hour_per_zone": landing_reports.run_busiest_hour_per_zone,
     "top_zones_per_day": landing_reports.run_top_zones_per_day,
     "late_landing_rows": landing_reports.run_late_landing_rows,
@@ -34,7 +35,14 @@ def test_reports_scan_only_the_columns_they_use(spark, sf_small, name):
 
 @pytest.mark.parametrize(
     "run",
-    [landing_analytics.run_dedupe_landing_trips, landing_reports.run_busiest_hour_per_zone, yellow.run_monthly_yellow_revenue],
+    [
+        landing_analytics.run_dedupe_landing_trips,
+        landing_reports.run_busiest_hour_per_zone,
+        landing_reports.run_zone_net_flow,
+        yellow.run_monthly_yellow_revenue,
+        yellow.run_yellow_weekday_hour_demand,
+        yellow.run_yellow_tip_rate_by_payment,
+    ],
 )
 def test_groups_are_reduced_before_the_shuffle(spark, sf_small, run):
     plan = _plan(run(spark, sf_small))
@@ -49,6 +57,11 @@ def test_yellow_lines_are_parsed_in_one_pass(spark, sf_small):
     assert plan.count("FileScan parquet") == 1
 
 
+def test_zone_net_flow_scans_the_trips_once(spark, sf_small):
+    plan = _plan(landing_reports.run_zone_net_flow(spark, sf_small))
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_upsert_reads_only_touched_folders(spark, tmp_path):
     from tripyard.plans import maintenance
     from tripyard.schemas import CLEANSED_PARTITION_COLUMNS, LANDING_CSV_COLUMNS
