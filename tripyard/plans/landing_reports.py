@@ -51,6 +51,27 @@ def daily_vendor_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def hourly_tip_profile(df: DataFrame) -> DataFrame:
+    """Per hour of pickup: trips, trips with a positive tip, and the mean tip rate (tips over total).
+
+    Rows whose pickup time does not parse are left out; the rate is the one
+    the cleansed table carries, so NULL rates do not count in the mean.
+    """
+    rows = df.select(
+        F.hour(parse_timestamp("pickup_time")).alias("pickup_hour"),
+        parse_number("tips").alias("tips_v"),
+        tips_rate("tips", "total").alias("rate"),
+    )
+    return (
+        rows.filter(F.col("pickup_hour").isNotNull())
+        .groupBy("pickup_hour")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(F.col("tips_v") > 0).alias("tipped"),
+            F.avg("rate").alias("mean_tips_rate"),
+        )
+    )
+
 def zone_flow_matrix(df: DataFrame) -> DataFrame:
     """Origin-destination trip counts with mean stated duration; NULL zones are their own value."""
     p = parsed_landing(df)
@@ -290,6 +311,10 @@ def run_daily_vendor_summary(spark: SparkSession, root: str) -> DataFrame:
     return daily_vendor_summary(landing(spark, root))
 
 
+def run_hourly_tip_profile(spark: SparkSession, root: str) -> DataFrame:
+    return hourly_tip_profile(landing(spark, root))
+
+
 def run_zone_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
     return zone_flow_matrix(landing(spark, root))
 
@@ -375,6 +400,11 @@ SELECT CAST(pickup_ts AS DATE) AS pickup_date, NULLIF(vendor, '') AS vendor, cou
        sum(fare_value) AS fare_sum, sum(tips_value) AS tips_sum, avg(tips_rate) AS mean_tips_rate
 FROM {_P} p GROUP BY 1, 2"""
 
+HOURLY_TIP_PROFILE_SQL = f"""
+SELECT CAST(hour(pickup_ts) AS INTEGER) AS pickup_hour, count(*) AS trips,
+       count(*) FILTER (WHERE tips_value > 0) AS tipped, avg(tips_rate) AS mean_tips_rate
+FROM {_P} p WHERE pickup_ts IS NOT NULL GROUP BY 1"""
+
 ZONE_FLOW_MATRIX_SQL = f"""
 SELECT pickup_zone_id AS pickup_zone, dropoff_zone_id AS dropoff_zone, count(*) AS trips,
        avg(duration_sec) AS mean_seconds
