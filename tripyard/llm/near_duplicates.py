@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
-from tripyard.session import new_work_dir
+from tripyard.llm.prefilter import possible_matches
 from tripyard.llm.textbytes import SPACED_WORDS, Words, mix, slices
+from tripyard.session import new_work_dir
 
 TOKENS = 64
 TREES = 8
@@ -234,7 +235,8 @@ def near_duplicate_classes(df: DataFrame, id: str = "doc_id", text: str = "text"
     path = new_work_dir(spark, "near-duplicate-groups")
     groups.write.parquet(path)
     groups = spark.read.parquet(path)
-    members = texts.join(groups.select("id").distinct(), "id", "left_semi")
+    ids = groups.select("id").distinct()
+    members = possible_matches(texts, ids, "id").join(ids, "id", "left_semi")
     sets = members.select("id", F.arrow_udf(_shingles(words), "binary")("text").alias("shingles"))
     links = _by_node(groups.join(sets, "id")).mapInArrow(_exact_links(threshold), "a long, b long")
 
