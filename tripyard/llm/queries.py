@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.llm import decontaminate, near_duplicates, packing, secrets, token_counts
+from tripyard.llm import decontaminate, language, near_duplicates, packing, quality, secrets, sharding, token_counts, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,23 @@ def run_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-identical documents on four-word shingles, and which one of each to keep."""
     return near_duplicates.near_duplicate_classes(_table(spark, sf_dir, "documents"), words=4)
+
+
+def run_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text figures per document and whether it is worth keeping once failing lines are gone."""
+    return quality.quality_report(_table(spark, sf_dir, "documents"))
+
+
+def run_language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of each document, learned from three quarters of the labelled ones."""
+    return language.language_report(_table(spark, sf_dir, "documents"))
+
+
+def run_sharding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deal the documents into 40 shards of equal bytes, similar ones together."""
+    return sharding.shard_report(_table(spark, sf_dir, "documents"))
+
+
+def run_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxic documents, learned from the labelled ones."""
+    return toxicity.toxicity_report(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
