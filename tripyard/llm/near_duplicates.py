@@ -90,7 +90,7 @@ def _signatures(words: int) -> Callable:
     return F.arrow_udf(sign, "size long, digest binary, tokens binary, nodes array<long>")
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Join sorted batches so that rows with equal keys come in one table."""
     rest: pa.Table | None = None
     for batch in batches:
@@ -133,7 +133,7 @@ def _candidate_groups(threshold: float) -> Callable:
     least = TOKENS * threshold - 5 * (TOKENS * threshold * (1 - threshold)) ** 0.5
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, "node"):
+        for table in whole_groups(batches, "node"):
             ids, keys = table["id"].to_numpy(), table["node"].to_numpy()
             groups, members = [], []
             for a, b in _bounds(keys):
@@ -155,7 +155,7 @@ def _candidate_groups(threshold: float) -> Callable:
 
 def _exact_links(threshold: float) -> Callable:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, "node"):
+        for table in whole_groups(batches, "node"):
             ids, links = table["id"].to_numpy(), []
             for a, b in _bounds(table["node"].to_numpy()):
                 sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].slice(a, b - a).to_pylist()]

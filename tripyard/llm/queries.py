@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.llm import decontaminate, language, near_duplicates, packing, quality, secrets, sharding, token_counts, toxicity
+from tripyard.llm import decontaminate, language, near_duplicates, packing, quality, repeated_spans, secrets, sharding, token_counts, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def run_sharding(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxic documents, learned from the labelled ones."""
     return toxicity.toxicity_report(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def run_repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of each document without passages of 400 bytes that the corpus repeats."""
+    return repeated_spans.repeat_report(_table(spark, sf_dir, "documents"))
