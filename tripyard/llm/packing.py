@@ -16,6 +16,7 @@ pieces of its length.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +27,11 @@ from pyspark.sql import functions as F
 from tripyard.llm.numbering import number_rows
 from tripyard.llm.pretokens import Pretokenizer, read_tokenizer
 from tripyard.llm.textbytes import SPACED_WORDS, WORDS_AT_ONCE, Words, slices
+from tripyard.llm.token_counts import byte_letters
 
 SEQUENCE_TOKENS = 2048
 #: Words and pieces whose ids a worker remembers; when full, it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 
 
 class RoomTree:
@@ -103,51 +105,61 @@ def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> np.
     return np.array(sorted(plan), np.int64).reshape(-1, 5)
 
 
+class PieceIds(dict):
+    """piece of a word -> its token ids, asked of the tokenizer's merge model once."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model = model
+        self.letters = dict(enumerate(byte_letters()))
+
+    def __missing__(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
+        ids = self[piece] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        return ids
+
+
 class Encoder:
     """Token ids of texts, put together from the remembered ids of their words between blanks."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.split = Pretokenizer(tokenizer_json)
-        suffix = self.split.model.get("end_of_word_suffix") or ""
-        self.last = np.array([False] * self.tokenizer.get_vocab_size())
-        for token, i in self.tokenizer.get_vocab().items():
-            self.last[i] = bool(suffix) and token.endswith(suffix)
-        self.special = {text: np.array([i], np.uint32) for text, i in self.split.special.items()}
-        self.pieces: dict[str, np.ndarray] = {}
-        self.words: dict[int, np.ndarray] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        self.pieces = PieceIds(Tokenizer.from_str(tokenizer_json).model)
+        self.special = {text: array("I", [i]).tobytes() for text, i in self.split.special.items()}
+        self.words: dict[int, bytes] = {}
 
     def _learn(self, words: dict[int, str]) -> None:
-        """Encode the new pieces of new words in one call; a piece ends at a token that closes a word."""
-        parts = {h: list(self.split.parts(text)) for h, text in words.items()}
-        new = [p for p in dict.fromkeys(p for lists in parts.values() for x in lists if isinstance(x, list) for p in x) if p not in self.pieces]
-        ids = self._ids(" ".join(new))
-        ends = np.flatnonzero(self.last[ids]) + 1
-        # A vocabulary without word ends needs a call for each piece.
-        found = np.split(ids, ends[:-1]) if len(ends) == len(new) else map(self._ids, new)
-        self.pieces.update(zip(new, found))
-        for h, lists in parts.items():
-            ids = [x for part in lists for x in ([self.special[part]] if isinstance(part, str) else map(self.pieces.__getitem__, part))]
-            self.words[h] = ids[0] if len(ids) == 1 else np.concatenate([np.zeros(0, np.uint32), *ids])
+        """Split all new words in one pass. A zero character between them is a piece of its own."""
+        ids = self.pieces.__getitem__
+        plain = {h: w for h, w in words.items() if "\0" not in w and "<|" not in w}
+        found, hashes = [], iter(plain)
+        for part in self.split.parts(" \0 ".join(plain.values())):
+            for piece in part:
+                if piece == "\0":
+                    self.words[next(hashes)] = found[0] if len(found) == 1 else b"".join(found)
+                    found = []
+                else:
+                    found.append(ids(piece))
+        if plain:
+            self.words[next(hashes)] = b"".join(found)
+        for h in words.keys() - plain.keys():
+            self.words[h] = b"".join(self.special[p] if isinstance(p, str) else b"".join(map(ids, p)) for p in self.split.parts(words[h]))
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after the other, offsets of the texts)."""
         w = Words(column, SPACED_WORDS, lower=False)
         hashes, index, place = w.distinct()
-        if len(self.words) > REMEMBERED or len(self.pieces) > REMEMBERED:
-            self.words.clear()
-            self.pieces.clear()
+        for known in (self.words, self.pieces):
+            if len(known) > REMEMBERED:
+                known.clear()
         keys = hashes.tolist()
         if new := {h: w.text(i) for h, i in zip(keys, index) if h not in self.words}:
             self._learn(new)
         ids = [self.words[h] for h in keys]
-        sizes = np.array([len(x) for x in ids], np.int64)
-        pool, begins = np.concatenate([np.zeros(0, np.uint32), *ids]), np.cumsum(sizes) - sizes
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        pool, begins = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
         sizes, begins = sizes[place], begins[place]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         out = pool[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]

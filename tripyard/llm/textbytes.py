@@ -15,7 +15,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 21
 #: Slice for work on distinct words, which pays off the more text it sees.
-WORDS_AT_ONCE = 1 << 23
+WORDS_AT_ONCE = 1 << 22
 
 _BASE = 0x9E3779B97F4A7C15
 _FOLD = 0xD6E8FEB86659FD93
@@ -73,7 +73,7 @@ def _grow_powers(n: int) -> None:
     global _powers, _inverses
     if len(_powers) >= n:
         return
-    size = 1 << max(16, int(n - 1).bit_length())
+    size = max(1 << 16, n + n // 4)
 
     def series(base: int) -> np.ndarray:
         out = np.full(size, _U(base))

@@ -25,7 +25,7 @@ from tripyard.llm.textbytes import SPACED_WORDS, WORDS_AT_ONCE, Words, slices
 REMEMBERED = 1_000_000
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = iter(range(256, 512))
@@ -37,7 +37,7 @@ class PieceCounts(dict):
 
     def __init__(self, model: dict):
         super().__init__()
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.suffix = model.get("end_of_word_suffix") or ""
         # symbol numbers, and for each mergeable pair (rank, merged symbol)
         names: dict[str, int] = {}
