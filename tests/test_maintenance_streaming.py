@@ -280,3 +280,15 @@ def test_partition_health_counts_files_and_rows(spark, landing_files):
     assert sum(r["files"] for r in health) == len(files_on_disk)
     assert sum(r["bytes"] for r in health) == sum(os.path.getsize(f) for f in files_on_disk)
     assert sum(r["rows"] for r in health) == sum(1 for r in rows if r["file_name"] in set(order[:4]))
+
+
+def test_dedupe_stream_passes_trips_of_late_files(spark, landing_files):
+    """The newest files come first, so all later ones are older than what the stream has seen."""
+    d, order, rows = landing_files
+    inbox, dest, ckpt = _new("inbox"), _new("dedupe"), _new("ckpt")
+    for wave in _waves(list(reversed(order))):
+        _copy(d, wave, inbox)
+        landing_stream.run_until_caught_up(landing_stream.start_dedupe_stream(spark, inbox, dest, ckpt))
+    passed = Counter(tuple(r[c] for c in LANDING_CSV_COLUMNS) for r in landing_stream.read_deduped(spark, dest).collect())
+    assert set(passed) == {tuple(r[c] or None for c in LANDING_CSV_COLUMNS) for r in rows}
+    assert set(passed.values()) == {1}

@@ -26,6 +26,10 @@ from tripyard.schemas import LANDING_CSV_COLUMNS, LANDING_CSV_SCHEMA
 # Timestamp text accepted in typed scans.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Streams skip files this much older than the newest one seen. Far beyond any backlog, so late files
+# count; in return the stream's checkpoint keeps the name of every file.
+ANY_FILE_AGE = "36500d"
+
 # Charset spellings accepted for UTF-16 input.
 _UTF16_ALIASES = {"UTF16": "UTF-16", "UTF-16": "UTF-16"}
 
@@ -113,17 +117,16 @@ def read_landing_csv(spark: SparkSession, path: str | Sequence[str], with_file_n
 
 def landing_stream_options() -> dict[str, str]:
     """Options for a landing file stream: declared all-text schema, header checked against it."""
-    return csv_options(enforce_schema=False)
+    return csv_options(enforce_schema=False) | {"maxFileAge": ANY_FILE_AGE}
 
 
 LANDING_STREAM_SCHEMA = LANDING_CSV_SCHEMA
 
 
-def arrival_time(spark: SparkSession) -> Column:
+def arrival_time() -> Column:
     """A file's arrival (modification) time as a zone-free UTC wall-clock timestamp."""
-    session_zone = spark.conf.get("spark.sql.session.timeZone")
-    local = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return F.convert_timezone(F.lit(session_zone), F.lit("UTC"), local)
+    seconds = (F.unix_micros("_metadata.file_modification_time").cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def read_landing_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -131,6 +134,6 @@ def read_landing_files(spark: SparkSession, path: str | Sequence[str]) -> DataFr
     df = read_csv(spark, path)
     return df.select(
         F.col("_metadata.file_name").alias("file_name"),
-        arrival_time(spark).alias("landed_at"),
+        arrival_time().alias("landed_at"),
         *LANDING_CSV_COLUMNS,
     )

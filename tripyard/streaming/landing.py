@@ -52,7 +52,7 @@ def landing_stream(spark: SparkSession, src: str, files_per_batch: int | None =
     df = reader.csv(src)
     return df.select(
         F.col("_metadata.file_name").alias("file_name"),
-        arrival_time(spark).alias("landed_at"),
+        arrival_time().alias("landed_at"),
         *LANDING_CSV_COLUMNS,
     )
 
@@ -137,14 +137,11 @@ def file_watermarks(rows: DataFrame, carried, delay_hours: int = LATE_AFTER_HOUR
     return per_file.select("file_name", (latest - F.expr(f"INTERVAL {int(delay_hours)} HOURS")).alias("watermark"))
 
 
-def split_by_watermark(batch: DataFrame, watermarks: DataFrame, max_files: int) -> tuple[DataFrame, DataFrame]:
+def split_by_watermark(batch: DataFrame, watermarks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(on-time rows, late rows with their file's watermark); rows without a parsed pickup are on time.
-
-    The per-file watermark table has at most ``max_files`` rows, so it is broadcast.
     """
     pickup = parse_timestamp("pickup_time")
-    small = F.broadcast(watermarks) if max_files <= 100_000 else watermarks
-    tagged = batch.join(small, "file_name", "left")
+    tagged = batch.join(watermarks, "file_name", "left")
     is_late = pickup.isNotNull() & F.col("watermark").isNotNull() & (pickup < F.col("watermark"))
     late = tagged.filter(is_late)
     on_time = tagged.filter(~is_late).drop("watermark")
@@ -172,7 +169,7 @@ def watermark_batch(out: str, delay_hours: int = LATE_AFTER_HOURS, max_files: in
         rows = batch.select(*LANDING_COLUMNS).persist()
         try:
             carried = latest_pickup_before(spark, out, batch_id)
-            on_time, late = split_by_watermark(rows, file_watermarks(rows, carried, delay_hours), max_files)
+            on_time, late = split_by_watermark(rows, file_watermarks(rows, carried, delay_hours))
             _overwrite(late, _path(out, f"late/batch_id={batch_id}"))
             _overwrite(on_time, _path(out, f"on_time/batch_id={batch_id}"))
             _overwrite(hourly_zone_counts(on_time), _path(out, f"hourly/batch_id={batch_id}"))
@@ -278,40 +275,18 @@ def read_vendor_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 def first_arrivals_batch(dest: str):
-    """The ``foreachBatch`` function of the dedupe stream, writing passed trips under ``dest``.
+    """Writer of one micro-batch: trips whose first arrival lies in this batch, in the batch's own folder.
 
-    Each trigger receives the trips it touched with their first arrival from
-    the state store. Files arrive in (landed_at, file_name) order, so a trip
-    is new exactly when its first arrival is later than every first arrival
-    passed before; that threshold is one value kept beside the output.
+    A replayed batch has the same time and overwrites its folder with the same trips.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marks = _path(dest, "_marks")
         first = F.col("first")
-        new = batch
-        if path_exists(spark, marks):
-            previous = (
-                spark.read.schema("last_first struct<landed_at: timestamp_ntz, file_name: string>, batch_id long")
-                .parquet(marks)
-                .filter(F.col("batch_id") < batch_id)
-            )
-            row = previous.agg(F.max("last_first").alias("m")).select(
-                F.col("m.landed_at").cast("string").alias("t"), F.col("m.file_name").alias("f")
-            ).first()
-            if row is not None and row["t"] is not None:
-                threshold = F.struct(F.lit(row["t"]).cast("timestamp_ntz").alias("landed_at"), F.lit(row["f"]).alias("file_name"))
-                new = batch.filter(first > threshold)
+        new = batch.filter(first.getField("batch_time") == F.col("last_batch_time"))
         out = new.select(
             first.getField("file_name").alias("file_name"), first.getField("landed_at").alias("landed_at"), *LANDING_CSV_COLUMNS
         )
-        trips_path = _path(dest, f"trips/batch_id={batch_id}")
-        _overwrite(out, trips_path)
-        # The threshold for later batches comes from what was just written: the stateful plan runs once.
-        written = spark.read.parquet(trips_path)
-        last = written.agg(F.max(F.struct("landed_at", "file_name")).alias("last_first"))
-        _overwrite(last, _path(marks, f"batch_id={batch_id}"))
+        _overwrite(out, _path(dest, f"trips/batch_id={batch_id}"))
 
     return process
 
@@ -321,13 +296,16 @@ def start_dedupe_stream(
 ) -> StreamingQuery:
     """Pass each distinct trip (all ten CSV columns, '' as NULL) once, from its first arrival.
 
-    The state store keeps each trip's earliest (landed_at, file_name), so
-    repeats inside one micro-batch and across batches resolve to the first
-    arrival whatever the batch size; use the RocksDB provider when the number
+    The state store keeps each trip's first batch, with its earliest
+    (landed_at, file_name) there, and its latest batch. A trip passes in the
+    batch where both are the same, so files may arrive in any order; use the RocksDB provider when the number
     of distinct trips is large.
     """
     rows = landing_stream(spark, src, files_per_batch)
-    firsts = rows.groupBy(*LANDING_CSV_COLUMNS).agg(F.min(F.struct("landed_at", "file_name")).alias("first"))
+    firsts = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*LANDING_CSV_COLUMNS).agg(
+        F.min(F.struct("batch_time", "landed_at", "file_name")).alias("first"),
+        F.max("batch_time").alias("last_batch_time"),
+    )
     return (
         firsts.writeStream.outputMode("update")
         .foreachBatch(first_arrivals_batch(dest))

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.operators.harmonize import parse_lines
 from tripyard.schemas import CANONICAL_YELLOW_FIELDS, YELLOW_FILE_PREFIX
+from tripyard.sources.csv import ANY_FILE_AGE
 from tripyard.sources.months import DEFAULT_ENCODING
 
 # Whole-line reading: a separator and quote that never occur in the files.
@@ -27,6 +28,7 @@ _LINE_OPTIONS = {
     "encoding": DEFAULT_ENCODING,
     "lineSep": "\n",
     "enforceSchema": "true",
+    "maxFileAge": ANY_FILE_AGE,
 }
 
 
