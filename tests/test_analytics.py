@@ -183,3 +183,31 @@ def test_table_sample_keeps_repeats_independently_and_ignores_split(spark, sf_mi
     big_splits = lr.run_sample_landing_trips(spark, sf_mid)
     assert big_splits.columns == list(LANDING_COLUMNS)
     assert sorted(map(str, big_splits.collect())) == small_splits
+
+
+def test_category_paths_of_deep_chains_and_cycles(spark):
+    from tripyard.plans.products import category_paths
+
+    deep = [(i, i - 1 if i > 1 else None, f"c{i}") for i in range(1, 131)]
+    cycle = [(200, 201, "a"), (201, 202, "b"), (202, 201, "c"), (203, 999, "lost")]
+    rows = spark.createDataFrame(deep + cycle, "productcategoryid int, parentproductcategoryid int, name string")
+    got = {r["productcategoryid"]: (r["root_id"], r["depth"], r["path"]) for r in category_paths(rows).collect()}
+    assert got[130] == (1, 129, " > ".join(f"c{i}" for i in range(1, 131)))
+    assert got[200] == (202, 2, "c > b > a") and got[202] == (201, 1, "b > c") and got[203] == (203, 0, "lost")
+
+
+def test_sample_is_the_same_however_rows_are_stored(spark):
+    from tripyard.plans.landing_reports import sample_rows
+
+    rows = spark.range(3000).selectExpr("id % 700 as a", "'x' as b")
+    first = sorted(map(tuple, sample_rows(rows, 0.1).collect()))
+    assert first == sorted(map(tuple, sample_rows(rows.orderBy("a").repartition(7), 0.1).collect()))
+    assert 200 < len(first) < 400
+
+
+def test_unfinished_graph_loops_fail(spark):
+    from tripyard.operators.graph import connected_components
+
+    chain = spark.range(60).selectExpr("id * 7 % 61 as src", "(id + 1) * 7 % 61 as dst")
+    with pytest.raises(RuntimeError):
+        connected_components(chain, max_iter=1)

@@ -15,13 +15,6 @@ from pyspark.sql import functions as F
 
 from tripyard.session import ensure_checkpoint_dir
 
-# Node tables up to this many rows are broadcast into the per-iteration join.
-BROADCAST_NODE_LIMIT = 2_000_000
-
-
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_NODE_LIMIT else df
-
 
 def weighted_edges(pairs: DataFrame, src: str, dst: str) -> DataFrame:
     """Rows of (src, dst) → one edge per distinct pair with its row count as weight."""
@@ -34,7 +27,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     With probability ``damping`` the walk follows an out-edge in proportion to
     its weight, otherwise it jumps to a node chosen uniformly; a node without
     out-edges always jumps. Ranks sum to 1. Iterates until the L1 change of the
-    rank vector falls below ``tol``.
+    rank vector falls below ``tol``, and fails if ``max_iter`` rounds don't reach that.
 
     Each round is one join of the rank vector with the transition table plus
     one aggregate, and a reliable checkpoint of the new vector; one small
@@ -43,6 +36,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    edges = edges.checkpoint()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     trans = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).checkpoint()
     nodes = (
@@ -62,7 +56,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     teleport = (1.0 - damping) / n
     for _ in range(max_iter):
         contrib = (
-            trans.join(_maybe_broadcast(ranks.select(F.col("node").alias("src"), "rank"), n), "src")
+            trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
@@ -85,6 +79,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         dangling = stats["dangling"]
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iter} rounds")
     return ranks.select("node", "rank")
 
 
@@ -93,10 +89,12 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
 
     Min-label propagation with pointer jumping: each round every node takes
     the smallest label among itself and its neighbours, then the label of its
-    label. Rounds grow with the logarithm of the diameter, not the node count.
+    label. Rounds grow with the logarithm of the diameter, not the node count;
+    if ``max_iter`` of them are not enough, it fails.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    edges = edges.select("src", "dst").checkpoint()
     und = (
         edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
         .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
@@ -133,4 +131,6 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
         labels = new.select("node", "comp")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"{changed} nodes still change their component after {max_iter} rounds")
     return labels

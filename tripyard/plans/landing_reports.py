@@ -209,18 +209,18 @@ def uniform_split(df: DataFrame, low: float = -1.0, high: float = 1.0, seed: int
     return df.withColumn(name, uniform_value([F.col(c) for c in df.columns], seed, low, high))
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 7, position: list[str] | None = None) -> DataFrame:
+def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Repeatable Bernoulli sample: keep a row when its seeded hash falls below ``fraction``.
 
-    A narrow filter with no shuffle. The hash covers the row's values and,
-    when given, its ``position`` columns (source file and row index), so
-    repeated identical lines are kept independently of each other; the same
-    seed and input give the same sample under any split of the input.
+    Equal rows are counted and numbered, and the hash covers a row's values and its number. So repeats
+    are drawn independently, and the same rows give the same sample however they are stored.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must be within [0, 1]")
-    keys = [F.col(c) for c in df.columns]
-    return df.filter(unit_hash(keys, seed) < F.lit(float(fraction))).drop(*(position or []))
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    keys = [F.col(c) for c in [*df.columns, "_copy"]]
+    return numbered.filter(unit_hash(keys, seed) < F.lit(float(fraction))).select(df.columns)
 
 
 # ---------------------------------------------------------------------------
@@ -364,12 +364,7 @@ def run_uniform_split_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sample_landing_trips(spark: SparkSession, root: str) -> DataFrame:
-    rows = landing(spark, root).select(
-        *LANDING_COLUMNS,
-        F.col("_metadata.file_name").alias("_source_file"),
-        F.col("_metadata.row_index").alias("_source_row"),
-    )
-    return sample_rows(rows, 0.01, 7, position=["_source_file", "_source_row"])
+    return sample_rows(landing(spark, root).select(*LANDING_COLUMNS), 0.01, 7)
 
 
 def run_late_landing_rows(spark: SparkSession, root: str) -> DataFrame:

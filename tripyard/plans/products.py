@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tripyard.functions.trips import row_text
 from tripyard.operators.columns import join_lookup
 from tripyard.sources.tables import read_table, register_tables
+from tripyard.session import ensure_checkpoint_dir
 
 CATEGORY_PATH_SEPARATOR = " > "
 
@@ -55,35 +56,32 @@ def empty_categories(categories: DataFrame, products: DataFrame) -> DataFrame:
 def category_paths(categories: DataFrame) -> DataFrame:
     """Each category's root, depth and ' > '-joined name path from the root down.
 
-    Follows parent links with a recursive query until the parent is NULL,
-    names no row, or would revisit a category already on the path (so cycles
-    end). Each recursion step is one distributed join.
+    Follows parent links until the parent is NULL, names no row, or would revisit a category already on
+    the path (so cycles end). Each round joins every path to the path of its next category, which
+    doubles it, so the rounds grow with the logarithm of the depth.
     """
-    spark = categories.sparkSession
-    walk = spark.sql(
-        """
-        WITH RECURSIVE walk (productcategoryid, cur, parent, depth, seen, path) AS (
-          SELECT productcategoryid, productcategoryid, parentproductcategoryid, 0,
-                 array(productcategoryid), name
-          FROM {cats}
-          UNION ALL
-          SELECT w.productcategoryid, c.productcategoryid, c.parentproductcategoryid, w.depth + 1,
-                 array_append(w.seen, c.productcategoryid), concat(c.name, {sep}, w.path)
-          FROM walk w JOIN {cats} c ON c.productcategoryid = w.parent
-          WHERE NOT array_contains(w.seen, c.productcategoryid)
+    ensure_checkpoint_dir(categories.sparkSession)
+    step = lambda id, name: F.array(F.struct(F.col(id).alias("id"), F.col(name).alias("name")))
+    paths = categories.select("productcategoryid", step("productcategoryid", "name").alias("way"), F.col("parentproductcategoryid").alias("next"))
+    while True:
+        onward = paths.select(F.col("productcategoryid").alias("next"), F.col("way").alias("more"), F.col("next").alias("after"))
+        joined = paths.join(onward, "next", "left")
+        again = F.transform("more", lambda x: F.array_contains(F.col("way")["id"], x["id"]))
+        new = F.when(F.exists(again, lambda x: x), F.slice("more", 1, F.array_position(again, True).cast("int") - 1)).otherwise(F.col("more"))
+        ended = F.col("more").isNull() | F.exists(again, lambda x: x)
+        paths = joined.select(
+            "productcategoryid",
+            F.when(F.col("more").isNull(), F.col("way")).otherwise(F.concat("way", new)).alias("_way"),
+            F.when(~ended, F.col("after")).alias("_next"),
         )
-        SELECT productcategoryid,
-               max_by(cur, depth) AS root_id,
-               max(depth) AS depth,
-               max_by(path, depth) AS path
-        FROM walk
-        GROUP BY productcategoryid
-        """,
-        cats=categories.select("productcategoryid", "parentproductcategoryid", "name"),
-        sep=CATEGORY_PATH_SEPARATOR,
-    )
-    return walk.select(
-        F.col("productcategoryid").cast("int"), F.col("root_id").cast("int"), F.col("depth").cast("int"), "path"
+        paths = paths.withColumnsRenamed({"_way": "way", "_next": "next"}).checkpoint()
+        if paths.filter(F.col("next").isNotNull()).isEmpty():
+            break
+    return paths.select(
+        F.col("productcategoryid").cast("int"),
+        F.element_at("way", -1)["id"].cast("int").alias("root_id"),
+        (F.size("way") - 1).alias("depth"),
+        F.concat_ws(CATEGORY_PATH_SEPARATOR, F.reverse(F.col("way")["name"])).alias("path"),
     )
 
 
