@@ -54,7 +54,7 @@ def conform(
     out: list[Column] = []
     for name, dtype in fields:
         if name in present:
-            c = F.col(name) if dtype is None else F.col(name).cast(dtype)
+            c = F.col(name) if dtype is None else F.col(name).try_cast(dtype)
         elif name in defaults:
             c = F.lit(defaults[name]) if dtype is None else F.lit(defaults[name]).cast(dtype)
         else:

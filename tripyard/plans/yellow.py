@@ -24,7 +24,7 @@ from tripyard.operators import models
 from tripyard.operators.harmonize import LINE_CSV_OPTIONS, era_of_period, parse_lines
 from tripyard.schemas import CANONICAL_YELLOW_COLUMNS, YELLOW_ERAS, era_by_letter
 from tripyard.session import new_work_dir
-from tripyard.sources.months import read_months
+from tripyard.sources.months import DEFAULT_ENCODING, read_months
 from tripyard.sources.tables import read_table
 
 # Periods loaded by default when only some months are wanted: both sides of every era boundary.
@@ -59,10 +59,10 @@ def harmonize_era(lines: DataFrame, letter: str) -> DataFrame:
 
 
 def load_yellow_trips(
-    spark: SparkSession, files_root: str, periods: Iterable[str] | None = None, with_source: bool = False
+    spark: SparkSession, files_root: str, periods: Iterable[str] | None = None, with_source: bool = False, encoding: str = DEFAULT_ENCODING
 ) -> DataFrame:
     """Monthly yellow-cab files → canonical 24-column table (all months present, or ``periods``)."""
-    return read_months(spark, files_root, periods, with_source=with_source)
+    return read_months(spark, files_root, periods, encoding=encoding, with_source=with_source)
 
 
 # ---------------------------------------------------------------------------
