@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.numbering import number_rows
 from tripyard.llm.pretokens import Pretokenizer, read_tokenizer
-from tripyard.llm.textbytes import SPACED_WORDS, WORDS_AT_ONCE, Words, slices
+from tripyard.llm.textbytes import SPACED_WORDS, WORDS_AT_ONCE, Recent, Words, slices
 from tripyard.llm.token_counts import byte_letters
 
 SEQUENCE_TOKENS = 2048
-#: Words and pieces whose ids a worker remembers; when full, it starts anew.
-REMEMBERED = 800_000
+#: Words, and pieces of words, whose ids a worker remembers.
+REMEMBERED = 150_000
 
 
 class RoomTree:
@@ -128,36 +128,39 @@ class Encoder:
         self.split = Pretokenizer(tokenizer_json)
         self.pieces = PieceIds(Tokenizer.from_str(tokenizer_json).model)
         self.special = {text: array("I", [i]).tobytes() for text, i in self.split.special.items()}
-        self.words: dict[int, bytes] = {}
+        self.words = Recent(REMEMBERED)
 
-    def _learn(self, words: dict[int, str]) -> None:
+    def _learn(self, words: dict[int, str]) -> dict[int, bytes]:
         """Split all new words in one pass. A zero character between them is a piece of its own."""
         ids = self.pieces.__getitem__
         plain = {h: w for h, w in words.items() if "\0" not in w and "<|" not in w}
-        found, hashes = [], iter(plain)
+        learned, found, hashes = {}, [], iter(plain)
         for part in self.split.parts(" \0 ".join(plain.values())):
             for piece in part:
                 if piece == "\0":
-                    self.words[next(hashes)] = found[0] if len(found) == 1 else b"".join(found)
+                    learned[next(hashes)] = found[0] if len(found) == 1 else b"".join(found)
                     found = []
                 else:
                     found.append(ids(piece))
         if plain:
-            self.words[next(hashes)] = b"".join(found)
+            learned[next(hashes)] = b"".join(found)
         for h in words.keys() - plain.keys():
-            self.words[h] = b"".join(self.special[p] if isinstance(p, str) else b"".join(map(ids, p)) for p in self.split.parts(words[h]))
+            learned[h] = b"".join(self.special[p] if isinstance(p, str) else b"".join(map(ids, p)) for p in self.split.parts(words[h]))
+        return learned
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after the other, offsets of the texts)."""
         w = Words(column, SPACED_WORDS, lower=False)
         hashes, index, place = w.distinct()
-        for known in (self.words, self.pieces):
-            if len(known) > REMEMBERED:
-                known.clear()
+        if len(self.pieces) > 2 * REMEMBERED:
+            self.pieces.clear()
         keys = hashes.tolist()
-        if new := {h: w.text(i) for h, i in zip(keys, index) if h not in self.words}:
-            self._learn(new)
-        ids = [self.words[h] for h in keys]
+        ids = list(map(self.words.get, keys))
+        if new := {h: w.text(i) for h, i, known in zip(keys, index, ids) if known is None}:
+            learned = self._learn(new)
+            for h, value in learned.items():
+                self.words.put(h, value)
+            ids = [learned[h] if known is None else known for h, known in zip(keys, ids)]
         sizes = np.array([len(x) // 4 for x in ids], np.int64)
         pool, begins = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
         sizes, begins = sizes[place], begins[place]

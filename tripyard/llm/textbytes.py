@@ -13,9 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 #: Slice for work on distinct words, which pays off the more text it sees.
-WORDS_AT_ONCE = 1 << 22
+WORDS_AT_ONCE = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
 _FOLD = 0xD6E8FEB86659FD93
@@ -143,3 +143,21 @@ class Words:
 
     def text(self, i: int) -> str:
         return self.values[self.starts[i] : self.ends[i]].tobytes().decode("utf-8", "surrogatepass")
+
+
+class Recent:
+    """A memory of up to about twice ``limit`` values that forgets those not asked for lately."""
+
+    def __init__(self, limit: int):
+        self.limit, self.new, self.old = limit, {}, {}
+
+    def get(self, key):
+        value = self.new.get(key)
+        if value is None and (value := self.old.get(key)) is not None:
+            self.put(key, value)
+        return value
+
+    def put(self, key, value) -> None:
+        if len(self.new) >= self.limit:
+            self.old, self.new = self.new, {}
+        self.new[key] = value

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.pretokens import Pretokenizer, read_tokenizer
-from tripyard.llm.textbytes import SPACED_WORDS, WORDS_AT_ONCE, Words, slices
+from tripyard.llm.textbytes import SPACED_WORDS, WORDS_AT_ONCE, Recent, Words, slices
 
-#: Words and pieces a worker remembers; when full, it starts anew.
-REMEMBERED = 1_000_000
+#: Words, and pieces of words, whose counts a worker remembers.
+REMEMBERED = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -87,7 +87,7 @@ class TokenCounter:
     def __init__(self, tokenizer_json: str):
         self.split = Pretokenizer(tokenizer_json)
         self.pieces = PieceCounts(self.split.model)
-        self.words: dict[int, int] = {}
+        self.words = Recent(REMEMBERED)
 
     def word(self, text: str) -> int:
         known = self.pieces.__getitem__
@@ -96,13 +96,12 @@ class TokenCounter:
     def __call__(self, column: pa.Array) -> np.ndarray:
         w = Words(column, SPACED_WORDS, lower=False)
         hashes, index, place = w.distinct()
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
         known, counts = self.words, []
         for h, i in zip(hashes.tolist(), index):
             n = known.get(h)
             if n is None:
-                n = known[h] = self.word(w.text(i))
+                n = self.word(w.text(i))
+                known.put(h, n)
             counts.append(n)
         total = np.zeros(len(place) + 1, np.int64)
         np.cumsum(np.array(counts, np.int64)[place], out=total[1:])

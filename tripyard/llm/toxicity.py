@@ -46,6 +46,8 @@ class LinearModel:
     @classmethod
     def fit(cls, rows: np.ndarray, hashes: np.ndarray, earlier: np.ndarray, target: np.ndarray) -> LinearModel:
         """``rows`` and ``hashes`` are distinct pairs; ``earlier`` has a column per category before this one."""
+        if not len(target):
+            return cls(np.zeros(0, np.uint64), np.append(np.zeros(earlier.shape[1]), -5.0))
         n, positive = len(target), max(target.sum(), 1e-9)
         known, place = np.unique(hashes, return_inverse=True)
         both = np.bincount(place, target[rows], len(known))
