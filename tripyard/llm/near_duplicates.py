@@ -181,13 +181,20 @@ def _exact_links(threshold: float) -> Callable:
     return compare
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table and read it again. Unlike after a checkpoint, Spark then knows its size and can broadcast a small one."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _branched(classes: DataFrame) -> DataFrame:
     """(node, id, tokens): the nodes of all trees, none with many more than NODE_ROWS classes."""
     trees = [tree for tree, width in enumerate(_WIDTHS) for _ in range(width)]
     level = classes.select("id", "tokens", F.posexplode("nodes").alias("_at", "node")).withColumn("tree", F.element_at(F.array(*map(F.lit, trees)), F.col("_at") + 1))
     small = []
     for depth in range(1, DEPTH + 1):
-        large = level.groupBy("node").count().filter(F.col("count") > NODE_ROWS).checkpoint()
+        large = _written(level.groupBy("node").count().filter(F.col("count") > NODE_ROWS), "large-nodes")
         if large.isEmpty():
             break
         small.append(level.join(large, "node", "left_anti").select("node", "id", "tokens"))
@@ -223,7 +230,6 @@ def near_duplicate_classes(df: DataFrame, id: str = "doc_id", text: str = "text"
     words is one shingle. A null text or one without words has none and is linked with nothing. ``id``
     must tell rows apart.
     """
-    spark = df.sparkSession
     texts = df.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     signed = texts.select("id", _signatures(words)("text").alias("s")).select("id", "s.*").checkpoint()
 
@@ -231,12 +237,10 @@ def near_duplicate_classes(df: DataFrame, id: str = "doc_id", text: str = "text"
     classes = filled.groupBy("digest").agg(F.min(F.struct("id", "tokens", "nodes")).alias("c"), F.count("*").alias("copies")).select("digest", "copies", "c.*").checkpoint()
     groups = _by_node(_branched(classes)).mapInArrow(_candidate_groups(threshold), "node long, id long").distinct()
 
-    # Written rather than checkpointed, so that Spark knows the size when it chooses the joins.
-    path = new_work_dir(spark, "near-duplicate-groups")
-    groups.write.parquet(path)
-    groups = spark.read.parquet(path)
+    groups = _written(groups, "near-duplicate-groups")
     ids = groups.select("id").distinct()
-    members = possible_matches(texts, ids, "id").join(ids, "id", "left_semi")
+    # An inner join: Spark would move a semi join below the filter and shuffle every text.
+    members = possible_matches(texts, ids, "id").join(ids, "id")
     sets = members.select("id", F.arrow_udf(_shingles(words), "binary")("text").alias("shingles"))
     links = _by_node(groups.join(sets, "id")).mapInArrow(_exact_links(threshold), "a long, b long")
 
