@@ -9,6 +9,7 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -252,3 +253,64 @@ def test_command_line_cleanse_and_monthly_load(spark, landing_dir, month_dir):
     assert read_cleansed(spark, f"{work}/trips").count() == len(LANDING_LINES)
     main(["load-yellow", month_dir, f"{work}/yellow", "--periods", "2016-06", "2016-07", "--max-files", "2"])
     assert read_yellow_monthly(spark, f"{work}/yellow").count() == 2
+
+
+def test_landing_files_bind_by_header_name(spark):
+    # Made-up trips: the same line in two column orders, one file with a column of its own, and an empty file.
+    d = tempfile.mkdtemp(prefix="run-headers-", dir="/tmp")
+    names, values = LANDING_HEADER.split(","), LANDING_LINES[0].split(",")
+    _write(f"{d}/a.csv", f"{LANDING_HEADER}\n{LANDING_LINES[0]}\n")
+    _write(f"{d}/b {{1}}.csv", ",".join(names[::-1]) + "\n" + ",".join(values[::-1]) + "\n")
+    _write(f"{d}/c.csv", ",".join(["extra", *names]) + "\n" + ",".join(["x", *values]) + "\n")
+    _write(f"{d}/d.csv", "")
+    rows = read_landing_files(spark, d).drop("landed_at").collect()
+    assert sorted(unquote(r["file_name"]) for r in rows) == ["a.csv", "b {1}.csv", "c.csv"]
+    assert {tuple(r)[1:] for r in rows} == {tuple(values)}
+    _write(f"{d}/e.csv", LANDING_HEADER.replace("fare", "price") + "\n")
+    with pytest.raises(ValueError, match="e.csv.*fare"):
+        read_landing_csv(spark, d)
+
+
+def test_yellow_fields_parse_strictly(spark):
+    from tripyard.operators.harmonize import parse_lines
+
+    # Made-up fields: an open quote, number forms of programming languages, and values that aren't numbers.
+    line = '"2,2016-07-16 03:32:41,2016-07-16 04:02,5,9.7d,1,N,113,0x1p3,1,NaN,0.50,Infinity,1e1,-.5,0.30,23.35'
+    d = tempfile.mkdtemp(prefix="run-strict-", dir="/tmp")
+    _write(f"{d}/{yellow_file_name('2016-07')}", ",".join(era_for_period("2016-07").fields) + f"\n{line}\n{line}\n")
+    from_file = read_months(spark, d, encoding="UTF-8").collect()
+    from_line = parse_lines(spark.createDataFrame([("2016-07", line)], "period string, line string"), keep=()).first()
+    assert from_file == [from_line, from_line]
+    r = from_line.asDict()
+    assert r["vendor_id"] == '"2' and str(r["pickup_datetime"]) == "2016-07-16 03:32:41" and r["dropoff_datetime"] is None
+    assert [r[c] for c in ("trip_distance", "dropoff_location_id", "fare_amount", "mta_tax")] == [None] * 4
+    assert (r["tip_amount"], r["tolls_amount"], r["total_amount"]) == (10.0, -0.5, 23.35)
+
+
+def test_monthly_table_has_timestamps_for_older_readers(spark):
+    import datetime as dt
+
+    # Times that New York's clocks skip or show twice, and one before its zone was defined.
+    times = [dt.datetime(2016, 3, 13, 2, 30), dt.datetime(2016, 11, 6, 1, 30, 0, 250000), dt.datetime(1800, 1, 1)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    dest = tempfile.mkdtemp(prefix="run-int96-", dir="/tmp") + "/t"
+    empty = {c: F.lit(None) for c in CANONICAL_YELLOW_COLUMNS}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([(t,) for t in times], "pickup_datetime timestamp_ntz")
+        rows = rows.select(*[F.col(c) if c == "pickup_datetime" else v.cast("string").alias(c) for c, v in empty.items()])
+        append_yellow_monthly(rows.withColumn("dropoff_datetime", F.col("pickup_datetime")), dest)
+        back = read_yellow_monthly(spark, dest).select("pickup_datetime", "dropoff_datetime").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(map(tuple, back)) == sorted((t, t) for t in times)
+    schema = pq.ParquetFile(glob.glob(f"{dest}/*/*/*.parquet")[0]).schema
+    assert {schema.column(i).physical_type for i in range(len(schema)) if schema.column(i).name.endswith("datetime")} == {"INT96"}
+
+
+def test_validation_of_no_rows(spark):
+    from tripyard.plans.cleansing import QUARANTINE_SCHEMA, run_validation
+
+    work = tempfile.mkdtemp(prefix="run-validate-", dir="/tmp")
+    none = spark.createDataFrame([], QUARANTINE_SCHEMA).drop("reason")
+    assert run_validation(spark, none, f"{work}/trips", f"{work}/quarantine") == {"passed": 0, "quarantined": 0}

@@ -87,3 +87,8 @@ def test_upsert_reads_only_touched_folders(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[.+\]", plan)
     assert existing.select("day").distinct().collect()[0]["day"] == "02"
     assert existing.count() == 1
+
+
+def test_resent_files_are_confirmed_in_one_scan(spark, sf_small):
+    plan = _plan(landing_analytics.run_resent_landing_files(spark, sf_small))
+    assert plan.count("FileScan parquet") == 1

@@ -21,6 +21,9 @@ NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Whole number with optional sign.
 WHOLE_PATTERN = r"^[+-]?\d+$"
 
+# YYYY-MM-DD HH:MM:SS; the calendar check is left to the cast.
+FULL_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
 # YYYY[-MM[-DD[( |T)HH:MM[:SS[.fraction]]]]]; the calendar check is left to the cast.
 TIMESTAMP_PATTERN = r"^\d{4}(-\d{2}(-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?)?)?$"
 
@@ -61,6 +64,18 @@ def parse_timestamp(c: Column | str) -> Column:
     return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
+def parse_exact(c: Column | str, type_name: str) -> Column:
+    """Parse a field of fixed form, without padding: text, int, double or a YYYY-MM-DD HH:MM:SS time.
+
+    '' and anything else than the declared form give NULL.
+    """
+    c = _col(c)
+    if type_name == "string":
+        return blank_to_null(c)
+    pattern = {"int": WHOLE_PATTERN, "double": NUMBER_PATTERN, "timestamp_ntz": FULL_TIMESTAMP_PATTERN}[type_name]
+    return F.when(c.rlike(pattern), c.try_cast(type_name))
+
+
 def parse_declared(c: Column | str, type_name: str) -> Column:
     """Parse text into one of the declared landing types."""
     if type_name == "string":

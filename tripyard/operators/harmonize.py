@@ -13,18 +13,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions.parsing import parse_exact
 from tripyard.functions.trips import coordinate_text, date_parts
 from tripyard.schemas import (
     CANONICAL_YELLOW_FIELDS,
     COORDINATE_COLUMNS,
     YELLOW_ERAS,
     YellowEra,
+    yellow_source_type,
 )
 
 TAXI_TYPE = "yellow"
 
-# Options of the CSV parser for one yellow-cab line: comma separated, no quoting in the data.
-LINE_CSV_OPTIONS = {"sep": ",", "mode": "PERMISSIVE", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+
+def line_field(fields: str, era: YellowEra, name: str) -> Column:
+    """A typed source field from the column that holds a line's split text."""
+    return parse_exact(F.get(fields, F.lit(era.fields.index(name))), yellow_source_type(name))
 
 
 def canonical_columns(era: YellowEra, source: Callable[[str], Column] = F.col) -> list[Column]:
@@ -88,7 +92,7 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ("period",), eras: Seque
     the line's width: fields split at commas and bind by position; empty,
     missing or unparsable fields are NULL and extra fields are ignored. Blank
     lines are dropped. A period no layout covers stops the job with an error
-    naming it. One scan, one pass: each row runs the parser of its own era only.
+    naming it. One scan, one pass: each row runs the parsers of its own era only.
     """
     era = era_of_period(F.col("period"))
     checked = lines.filter(F.trim(F.col("line")) != "").withColumn("_era", era).filter(
@@ -97,20 +101,8 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ("period",), eras: Seque
             F.raise_error(F.concat(F.lit("no yellow-cab file layout for period "), F.col("period"))),
         ).otherwise(F.lit(True))
     )
-    parsed = checked.select(
-        *[F.col(k) for k in keep],
-        F.col("_era"),
-        *[
-            F.when(F.col("_era") == e.letter, F.from_csv(F.col("line"), e.source_ddl(), LINE_CSV_OPTIONS)).alias(
-                f"_rec_{e.letter}"
-            )
-            for e in eras
-        ],
-    )
-    per_era = {
-        e.letter: [c for _, c in canonical_expressions(e, lambda n, e=e: F.col(f"_rec_{e.letter}").getField(n))]
-        for e in eras
-    }
+    parsed = checked.select(*keep, "_era", F.split("line", ",", -1).alias("_fields"))
+    per_era = {e.letter: [c for _, c in canonical_expressions(e, lambda n, e=e: line_field("_fields", e, n))] for e in eras}
     out = []
     for i, (name, _) in enumerate(CANONICAL_YELLOW_FIELDS):
         c = None

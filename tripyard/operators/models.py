@@ -60,7 +60,7 @@ def fit_tip_model(train: DataFrame) -> PipelineModel:
     assembler = VectorAssembler(inputCols=[f"_{c}_oh" for c in cats] + numeric, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="tipped", maxIter=50, regParam=1e-4)
     # The solver passes over the data many times: keep the prepared rows in memory (spilling to disk).
-    prepared = prepared.persist()
+    prepared = prepared.select("tipped", *cats, *numeric).persist()
     try:
         return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(prepared)
     finally:

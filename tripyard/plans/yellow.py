@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tripyard.functions import sql_text as _sql
 from tripyard.functions.trips import seconds_between
 from tripyard.operators import models
-from tripyard.operators.harmonize import LINE_CSV_OPTIONS, era_of_period, parse_lines
-from tripyard.schemas import CANONICAL_YELLOW_COLUMNS, YELLOW_ERAS, era_by_letter
+from tripyard.operators.harmonize import era_of_period, line_field, parse_lines
+from tripyard.schemas import CANONICAL_YELLOW_COLUMNS, YELLOW_ERAS, era_by_letter, yellow_source_type
 from tripyard.session import new_work_dir
 from tripyard.sources.months import DEFAULT_ENCODING, read_months
 from tripyard.sources.tables import read_table
@@ -72,32 +72,20 @@ def load_yellow_trips(
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Per period: lines, blank lines, lines short or long for the era, and lines with a bad value.
 
-    A value is bad when its field is non-empty but the era's CSV parser gives
-    NULL for it (not an int, a double or a real YYYY-MM-DD HH:MM:SS time).
+    A value is bad when its field is non-empty but doesn't parse as declared (not an int, a double or a real YYYY-MM-DD HH:MM:SS time).
     """
     era = era_of_period(F.col("period"))
     blank = F.col("line") == ""
     fields = F.split(F.col("line"), ",", -1)
-    # Parse each line once, with its own era's parser, in a projection of its own.
-    parsed = lines.select(
-        "period",
-        era.alias("era"),
-        blank.alias("blank"),
-        fields.alias("fields"),
-        *[
-            F.when(era == e.letter, F.from_csv(F.col("line"), e.source_ddl(), LINE_CSV_OPTIONS)).alias(f"_rec_{e.letter}")
-            for e in YELLOW_ERAS
-        ],
-    )
+    parsed = lines.select("period", era.alias("era"), blank.alias("blank"), fields.alias("fields"))
     expected = F.lit(None).cast("int")
     bad = F.lit(False)
     for e in YELLOW_ERAS:
         expected = F.when(F.col("era") == e.letter, F.lit(e.width)).otherwise(expected)
-        rec = F.col(f"_rec_{e.letter}")
         checks = [
-            (F.coalesce(F.try_element_at(F.col("fields"), F.lit(i + 1)), F.lit("")) != "") & rec.getField(name).isNull()
+            (F.coalesce(F.try_element_at(F.col("fields"), F.lit(i + 1)), F.lit("")) != "") & line_field("fields", e, name).isNull()
             for i, name in enumerate(e.fields)
-            if e.source_schema()[name].dataType.simpleString() != "string"
+            if yellow_source_type(name) != "string"
         ]
         any_bad = checks[0]
         for c in checks[1:]:
@@ -534,7 +522,7 @@ def _malformed_sql() -> str:
     for e in YELLOW_ERAS:
         checks = []
         for i, name in enumerate(e.fields):
-            t = e.source_schema()[name].dataType.simpleString()
+            t = yellow_source_type(name)
             if t == "string":
                 continue
             raw = f"coalesce(list_extract(string_split(line, ','), {i + 1}), '')"

@@ -182,12 +182,8 @@ class YellowEra:
         return period >= self.first_period and (self.last_period is None or period <= self.last_period)
 
     def source_schema(self) -> T.StructType:
-        return T.StructType(
-            [T.StructField(f, spark_type(_YELLOW_SOURCE_TYPES[f]), True) for f in self.fields]
-        )
-
-    def source_ddl(self) -> str:
-        return ", ".join(f"{f} {_YELLOW_SOURCE_TYPES[f]}" for f in self.fields)
+        """The file's fields as text, as they are read before parsing."""
+        return T.StructType([T.StructField(f, T.StringType()) for f in self.fields])
 
 
 _ERA_A_FIELDS = (

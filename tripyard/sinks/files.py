@@ -15,13 +15,20 @@ number of files follows from how rows are spread over tasks:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LEGACY_PARQUET_KEY = "spark.sql.parquet.writeLegacyFormat"
+from tripyard.functions.clock import utc_instant, utc_wall_clock
+
+# What older Hive readers expect of Parquet: old decimals and lists, 96-bit timestamps, the old calendar.
+LEGACY_PARQUET = {
+    "spark.sql.parquet.writeLegacyFormat": "true",
+    "spark.sql.parquet.outputTimestampType": "INT96",
+    "spark.sql.parquet.int96RebaseModeInWrite": "LEGACY",
+}
 
 
 @contextmanager
@@ -60,30 +67,43 @@ def write_table(
     fmt: str = "parquet",
     max_files: int | None = None,
     legacy_format: bool = False,
+    written: Observation | None = None,
 ) -> None:
     """Write ``df`` under ``path`` as a Hive-style partitioned table.
 
     ``mode='append'`` adds files, so a second run of the same rows duplicates
-    them. ``legacy_format`` writes the Parquet layout older Hive readers expect.
+    them. ``legacy_format`` writes the Parquet layout older Hive readers expect;
+    they know no zone-free timestamps, so these become instants with the same
+    time in UTC. ``written`` receives the number of rows as ``rows``.
     """
     spark = df.sparkSession
-    writer = spread_for_write(df, partition_by, max_files).write.format(fmt).mode(mode)
+    legacy_format = legacy_format and fmt == "parquet"
+    if legacy_format:
+        df = df.withColumns({f.name: utc_instant(f.name) for f in df.schema if isinstance(f.dataType, T.TimestampNTZType)})
+    rows = spread_for_write(df, partition_by, max_files)
+    if written is not None:
+        # Counted after the shuffle: a repeated task of the last stage counts once.
+        rows = rows.observe(written, F.count(F.lit(1)).alias("rows"))
+    writer = rows.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if legacy_format:
-        with session_setting(spark, LEGACY_PARQUET_KEY, "true"):
-            writer.save(path)
-    else:
+    with ExitStack() as settings:
+        for key, value in LEGACY_PARQUET.items() if legacy_format else ():
+            settings.enter_context(session_setting(spark, key, value))
         writer.save(path)
 
 
 def read_partitioned(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", legacy_format: bool = False
 ) -> DataFrame:
     """Read a partitioned table back with its declared schema and column order.
 
     The declared schema keeps partition values as text ('03' stays '03'), an
     empty value comes back as NULL, and the columns return in table order
-    rather than with the partition columns last.
+    rather than with the partition columns last. ``legacy_format`` turns the
+    instants that such a write stores back into zone-free timestamps.
     """
-    return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
+    zone_free = [f.name for f in schema if legacy_format and isinstance(f.dataType, T.TimestampNTZType)]
+    stored = T.StructType([T.StructField(f.name, T.TimestampType()) if f.name in zone_free else f for f in schema])
+    rows = spark.read.format(fmt).schema(stored).load(path)
+    return rows.select(*[utc_wall_clock(n).alias(n) if n in zone_free else n for n in schema.fieldNames()])

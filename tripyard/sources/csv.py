@@ -15,12 +15,17 @@ credentials belong in the session configuration, never in code.
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripyard.functions.clock import utc_wall_clock
 from tripyard.schemas import LANDING_CSV_COLUMNS, LANDING_CSV_SCHEMA
 
 # Timestamp text accepted in typed scans.
@@ -30,6 +35,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # count; in return the stream's checkpoint keeps the name of every file.
 ANY_FILE_AGE = "36500d"
 
+# Files whose headers are read at the same time.
+HEADER_READERS = 32
+
 # Charset spellings accepted for UTF-16 input.
 _UTF16_ALIASES = {"UTF16": "UTF-16", "UTF-16": "UTF-16"}
 
@@ -42,14 +50,15 @@ def csv_options(
     mode: str = "PERMISSIVE",
     multi_line: bool | None = None,
     enforce_schema: bool = True,
+    quote: str = '"',
 ) -> dict[str, str]:
-    """Reader options shared by batch and streaming CSV scans."""
+    """Reader options shared by batch and streaming CSV scans. An empty ``quote`` turns quoting off."""
     opts = {
         "sep": sep,
         "header": str(header).lower(),
         "mode": mode,
-        "quote": '"',
-        "escape": '"',
+        "quote": quote,
+        "escape": quote,
         "timestampNTZFormat": TIMESTAMP_FORMAT,
         "enforceSchema": str(enforce_schema).lower(),
     }
@@ -81,6 +90,7 @@ def read_csv(
     enforce_schema: bool = True,
     cache: bool = False,
     storage_options: dict[str, str] | None = None,
+    quote: str = '"',
 ) -> DataFrame:
     """Scan delimited text.
 
@@ -94,7 +104,7 @@ def read_csv(
         if not key.startswith("fs."):
             raise ValueError(f"storage option {key!r} is not a file-system setting (fs.*)")
     reader = spark.read.options(
-        **csv_options(sep, header, encoding, line_sep, mode, multi_line, enforce_schema), **(storage_options or {})
+        **csv_options(sep, header, encoding, line_sep, mode, multi_line, enforce_schema, quote), **(storage_options or {})
     )
     if schema is not None:
         reader = reader.schema(schema)
@@ -103,16 +113,58 @@ def read_csv(
     return df.cache() if cache else df
 
 
+def read_header(spark: SparkSession, uri: str) -> tuple[str, tuple[str, ...]]:
+    """(path, column names) of one CSV file, of which only the beginning is read. An empty file has no names."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stream = path.getFileSystem(conf).open(path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        line = reader.readLine()
+        while line is not None and not line.strip("\ufeff \t"):
+            line = reader.readLine()
+    finally:
+        reader.close()
+    return path.toString(), tuple(next(csv.reader([line.lstrip("\ufeff")]))) if line else ()
+
+
+def _bound_by_header(spark: SparkSession, path: str | Sequence[str], *extra: Column) -> DataFrame:
+    """``extra`` and the ten landing columns of CSV files whose headers may differ in order.
+
+    Spark binds all files of one scan by position, so files are grouped by header and each group is a
+    scan of its own. Columns with other names are ignored. A header without one of the ten names, or
+    with one of them twice, raises ``ValueError`` naming the file.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = list(pool.map(lambda uri: read_header(spark, uri), spark.read.text(paths).inputFiles()))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, names in headers:
+        if names:
+            wrong = [c for c in LANDING_CSV_COLUMNS if names.count(c) != 1]
+            if wrong:
+                raise ValueError(f"{file}: the header must name each landing column once, see {', '.join(wrong)}")
+            groups.setdefault(names, []).append(file)
+    if len(groups) > 1:
+        # A listed path is a pattern to Spark, so special characters in file names are escaped.
+        scans = {names: [re.sub(r"([\\*?\[\]{}])", r"\\\1", f) for f in files] for names, files in groups.items()}
+    else:
+        scans = {names: paths for names in groups or [LANDING_CSV_COLUMNS]}
+    frames = []
+    for names, files in scans.items():
+        fields = [n if n in LANDING_CSV_COLUMNS else f"_other_{i}" for i, n in enumerate(names)]
+        schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+        frames.append(read_csv(spark, files, schema=schema).select(*extra, *LANDING_CSV_COLUMNS))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def read_landing_csv(spark: SparkSession, path: str | Sequence[str], with_file_name: bool = False) -> DataFrame:
     """Landing-zone CSV files read by header name: the ten landing columns, all text.
 
     With ``with_file_name`` the source file's name is added as ``file_name``.
     """
-    df = read_csv(spark, path)
-    cols = list(LANDING_CSV_COLUMNS)
-    if with_file_name:
-        return df.select("_metadata.file_name", *cols)
-    return df.select(*cols)
+    return _bound_by_header(spark, path, *[F.col("_metadata.file_name").alias("file_name")] * with_file_name)
 
 
 def landing_stream_options() -> dict[str, str]:
@@ -125,15 +177,9 @@ LANDING_STREAM_SCHEMA = LANDING_CSV_SCHEMA
 
 def arrival_time() -> Column:
     """A file's arrival (modification) time as a zone-free UTC wall-clock timestamp."""
-    seconds = (F.unix_micros("_metadata.file_modification_time").cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
-    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return utc_wall_clock("_metadata.file_modification_time")
 
 
 def read_landing_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Landing CSV files as landing rows: file name, arrival time, then the ten text columns."""
-    df = read_csv(spark, path)
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        arrival_time().alias("landed_at"),
-        *LANDING_CSV_COLUMNS,
-    )
+    return _bound_by_header(spark, path, F.col("_metadata.file_name").alias("file_name"), arrival_time().alias("landed_at"))

@@ -32,10 +32,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tripyard.functions.parsing import blank_to_null, parse_number, parse_timestamp
 from tripyard.plans.cleansing import cleanse_trips
 from tripyard.schemas import CLEANSED_PARTITION_COLUMNS, CLEANSED_SCHEMA, DEFAULT_CITY, LANDING_COLUMNS, LANDING_CSV_COLUMNS
-from tripyard.sinks.files import read_partitioned
+from tripyard.sinks.files import read_partitioned, spread_for_write
 from tripyard.sources.csv import LANDING_STREAM_SCHEMA, arrival_time, landing_stream_options
 from tripyard.session import path_exists
 
+# Files that one micro-batch of the cleansing stream may add to a partition folder.
+BATCH_MAX_FILES = 2
+
 # Event-time delay after which a landing row counts as late.
 LATE_AFTER_HOURS = 48
 
@@ -78,6 +81,7 @@ def start_cleansing_stream(
     already present are processed, then the query stops.
     """
     rows = cleanse_trips(landing_stream(spark, src, files_per_batch), city)
+    rows = spread_for_write(rows, CLEANSED_PARTITION_COLUMNS, BATCH_MAX_FILES)
     return (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
