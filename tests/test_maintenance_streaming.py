@@ -95,6 +95,27 @@ def test_merge_is_idempotent_and_keeps_earliest(spark, landing_files):
     assert sorted(map(tuple, maintenance.read_merged(spark, table).collect()), key=str) == before
 
 
+def test_stopped_merge_leaves_the_table_whole(spark, landing_files, monkeypatch):
+    d, order, _ = landing_files
+    table = _new("merge") + "/trips"
+    batches = [read_landing_files(spark, [f"{d}/{n}" for n in names]) for names in (order[1::2], order[0::2])]
+    maintenance.merge_trips(spark, table, batches[0])
+    before = sorted(map(tuple, maintenance.read_merged(spark, table).collect()), key=str)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(maintenance.ledger, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            maintenance.merge_trips(spark, table, batches[1])
+    assert sorted(map(tuple, maintenance.read_merged(spark, table).collect()), key=str) == before
+    maintenance.merge_trips(spark, table, batches[1])
+    merged = maintenance.read_merged(spark, table)
+    keys = [c for c in LANDING_CSV_COLUMNS if c != "verbose"]
+    assert merged.count() == read_landing_files(spark, d).select(*keys).distinct().count() > len(before)
+
+
 def test_compaction_keeps_rows_and_leaves_one_file_per_folder(spark, landing_files):
     d, order, rows = landing_files
     root = _new("compact")

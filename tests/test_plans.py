@@ -64,7 +64,7 @@ def test_zone_net_flow_scans_the_trips_once(spark, sf_small):
 
 def test_upsert_reads_only_touched_folders(spark, tmp_path):
     from tripyard.plans import maintenance
-    from tripyard.schemas import CLEANSED_PARTITION_COLUMNS, LANDING_CSV_COLUMNS
+    from tripyard.schemas import LANDING_CSV_COLUMNS
 
     # Made-up landing rows on three different days.
     def rows(days):
@@ -79,12 +79,11 @@ def test_upsert_reads_only_touched_folders(spark, tmp_path):
     table = str(tmp_path / "trips")
     maintenance.merge_trips(spark, table, rows([1, 2, 3]))
     batch = rows([2])
-    placed = maintenance.cleanse_trips(batch)
-    existing = maintenance.read_merged(spark, table).filter(
-        maintenance.touched_folders(placed, list(CLEANSED_PARTITION_COLUMNS))
-    )
-    plan = _plan(existing)
-    assert re.search(r"PartitionFilters: \[.+\]", plan)
+    folders = str(tmp_path / "folders")
+    maintenance.cleanse_trips(batch).select(maintenance.folder_key().alias("folder")).write.parquet(folders)
+    existing = maintenance.read_merged(spark, table, spark.read.parquet(folders))
+    # Spark lists the folders to read from the small table while the query runs.
+    assert re.search(r"PartitionFilters: \[.*dynamicpruning", _plan(existing))
     assert existing.select("day").distinct().collect()[0]["day"] == "02"
     assert existing.count() == 1
 

@@ -47,12 +47,3 @@ def filesystem(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jvm = filesystem(spark, path)
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that the calling job created with :func:`new_work_dir` in this run.
-
-    Only for such folders: never pass a path that came from a caller, a setting or the data.
-    """
-    fs, jvm = filesystem(spark, path)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
