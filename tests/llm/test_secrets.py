@@ -50,3 +50,19 @@ def test_mask_and_report(docs):
     rows = [tuple(r)[1:4] + (r["spans"],) for r in secret_report(df).orderBy("doc_id").collect()]
     assert rows == [(0, 0, 0, ""), (0, 0, 0, ""), (1, 0, 0, "assign:2:20,private_key:26:53"), (0, 0, 0, ""), (0, 0, 1, "hex:0:80000")]
     assert secret_report(df.limit(0)).count() == 0
+
+
+def test_no_part_of_a_private_key_remains(docs):
+    """The keys are random characters, made up for the test."""
+    rng = random.Random(2)
+    body = ["".join(rng.choices("ABCXYZabcxyz0189+/", k=n)) for n in (64, 64, 64, 22)]
+    body[-1] += "=="
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    info = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D", ""]
+    whole = [glue.join([first, *more, *body, last]) for glue in ("\n", "\r\n", "\n    ", "\\n", " ", '\\n" +\n  "') for more in ([], info)]
+    texts = [f"é before {key} (after)" for key in whole]
+    texts += [f"é before {glue.join([first, *more, *body])}\n(after)" for glue in ("\n", "\r\n", "\n    ", "\\n", " ") for more in ([], info)]
+    got = [r["text"] for r in mask_secrets(docs(texts)).orderBy("doc_id").collect()]
+    assert {t.replace("\n", " ") for t in got} == {"é before [secret] (after)"}
+    prose = f"A key starts with {first} (see above). It is long! Its end is {last}."
+    assert mask_secrets(docs([prose])).first()["text"] == prose.replace(first, "[secret]")

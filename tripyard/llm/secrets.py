@@ -27,22 +27,35 @@ class SecretRule:
     """``head`` followed by ``value``; a match counts if its value has ``least`` bytes or more.
 
     A match that is too short still uses up its text, so nothing else of the same rule starts inside it.
+    ``rest`` lengthens a match but isn't needed for one. Only the rule's own automaton reads it, so it
+    costs texts without a match nothing.
     """
 
     name: str
     head: str
     value: str
     least: int = 0
+    rest: str = ""
 
 
 _KEYWORDS = "|".join(map(_either_case, ("password", "passwd", "secret", "token", "api_?key")))
 
-#: Assigned credentials, cloud access keys, long hexadecimal strings and private-key headers.
+_BASE64 = "[A-Za-z0-9+/=]"
+#: A line break, also one written as \n in quoted text, with the blanks and quotes around it.
+_BREAK = "([\\x20\\x09\"',+>]*(\\x0D|\\x0A|\\\\+[nr]))+[\\x20\\x09\"',+>]*"
+#: What follows a private key's first line: all up to its last line, unless brackets show that code or prose
+#: lies between, or else the lines of base64 characters. Where blanks replace line breaks, only long runs count, and one after them.
+_KEY = (
+    "([^\\-(){}?!]|-{1,4}[^\\-(){}?!])*-----END [A-Z ]*PRIVATE KEY-----"
+    f"|(({_BREAK}|\\x20+)(Proc-Type|DEK-Info):\\x20*[^\\x20\\x0D\\x0A\\\\]*)*({_BREAK}{_BASE64}+|\\x20*{_BASE64}{{24,}}(\\x20+{_BASE64}+)?)*"
+)
+
+#: Assigned credentials, cloud access keys, long hexadecimal strings and private keys.
 SECRET_RULES = (
     SecretRule("assign", f"({_KEYWORDS})[\"']?\\x20*[:=]\\x20*[\"']?", "[A-Za-z0-9+/_.=\\-]+", 6),
     SecretRule("access", "AKIA", "[A-Z0-9]+", 16),
     SecretRule("hex", "", "[0-9a-f]{24,}"),
-    SecretRule("private_key", "-----BEGIN ", "[A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", "-----BEGIN ", "[A-Z ]*PRIVATE KEY-----", rest=_KEY),
 )
 
 
@@ -53,7 +66,7 @@ class SecretScanner:
         self.rules = rules
         whole = [r.head + r.value for r in rules]
         self.combined = compile_rules(whole, anywhere=True)
-        self.forward = [compile_rules([p]) for p in whole]
+        self.forward = [compile_rules([f"{p}({r.rest})"]) for p, r in zip(whole, rules)]
         self.backward = [compile_rules([p], backwards=True) for p in whole]
         self.heads: list[Automaton] = [compile_rules([r.head]) for r in rules]
         self._start: list | None = None
