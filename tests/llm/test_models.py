@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from llm.conftest import by_id
 from tripyard.llm.language import keep_identified, language_report
 from tripyard.llm.sharding import shard_report
-from tripyard.llm.toxicity import toxicity_report
+from tripyard.llm.toxicity import toxicity_report, train, with_toxicity
 
 
 def test_language(spark, docs, sf_mid):
@@ -37,6 +39,14 @@ def test_toxicity(spark, docs, sf_mid):
     assert toxicity_report(odd.limit(0), tables[1]).count() == 0
 
 
+def test_toxicity_of_a_sample_keeps_the_share(docs):
+    """A tenth of the made-up texts are toxic and a common word hints at it; a small sample must not make that half of them."""
+    texts = docs([f"{'hint' if i % 10 == 0 or i % 4 == 0 else 'plain'} word{i % 7}" for i in range(4000)])
+    labelled = texts.withColumn("toxic", F.when(F.col("doc_id") % 10 == 1, 1).otherwise(0))
+    means = [with_toxicity(texts, train(labelled, ["toxic"], sample=n)).agg(F.avg("p_toxic")).first()[0] for n in (200, 4000)]
+    assert abs(means[0] - 0.1) < 0.03 and abs(means[1] - 0.1) < 0.01
+
+
 def test_shards(spark, docs, odd_documents):
     rows = shard_report(odd_documents, 8).collect()
     size, slots = [0] * 8, [[] for _ in range(8)]

@@ -44,17 +44,21 @@ class LinearModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, hashes: np.ndarray, earlier: np.ndarray, target: np.ndarray) -> LinearModel:
-        """``rows`` and ``hashes`` are distinct pairs; ``earlier`` has a column per category before this one."""
+    def fit(cls, rows: np.ndarray, hashes: np.ndarray, earlier: np.ndarray, target: np.ndarray, weight: np.ndarray) -> LinearModel:
+        """``rows`` and ``hashes`` are distinct pairs; ``earlier`` has a column per category before this one.
+
+        A text counts ``weight`` times.
+        """
         if not len(target):
             return cls(np.zeros(0, np.uint64), np.append(np.zeros(earlier.shape[1]), -5.0))
-        n, positive = len(target), max(target.sum(), 1e-9)
+        n, positive = weight.sum(), max((weight * target).sum(), 1e-9)
         known, place = np.unique(hashes, return_inverse=True)
-        both = np.bincount(place, target[rows], len(known))
-        count = np.bincount(place, minlength=len(known))
+        both = np.bincount(place, (weight * target)[rows], len(known))
+        count = np.bincount(place, weight[rows], len(known))
+        texts = np.bincount(place, minlength=len(known))
         # Chi-square of feature and label; a feature of fewer than five texts tells nothing.
         expected = count * positive / n
-        score = np.where(count >= 5, (both - expected) ** 2 / np.maximum(expected * (1 - positive / n), 1e-9), 0)
+        score = np.where(texts >= 5, (both - expected) ** 2 / np.maximum(expected * (1 - positive / n), 1e-9), 0)
         best = np.argsort(-score, kind="stable")[:FEATURES]
         best = np.sort(best[score[best] > 15])
         model = cls(known[best], np.zeros(len(best) + earlier.shape[1] + 1))
@@ -62,8 +66,8 @@ class LinearModel:
         penalty = np.append(np.full(x.shape[1] - 1, 0.3), 1e-6)
         for _ in range(12):  # Newton steps
             p = 1 / (1 + np.exp(-x @ model.weights))
-            slope = x.T @ (target - p) - penalty * model.weights
-            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), slope)
+            slope = x.T @ (weight * (target - p)) - penalty * model.weights
+            step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(penalty), slope)
             model.weights += step
             if np.abs(step).max() < 1e-6:
                 break
@@ -86,19 +90,19 @@ class ToxicityChain:
         self.categories, self.models = categories, []
         self.seen = np.zeros(1 << 20, bool)
 
-    def fit(self, rows: np.ndarray, hashes: np.ndarray, labels: np.ndarray) -> ToxicityChain:
-        """``labels`` has a row per text and a column per category."""
+    def fit(self, rows: np.ndarray, hashes: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> ToxicityChain:
+        """``labels`` has a row per text and a column per category; a text counts ``weight`` times."""
         n = len(labels)
         fold = np.random.default_rng(0).permutation(n) % FOLDS
         earlier = np.zeros((n, 0))
         for c in range(len(self.categories)):
-            self.models.append(LinearModel.fit(rows, hashes, earlier, labels[:, c]))
+            self.models.append(LinearModel.fit(rows, hashes, earlier, labels[:, c], weight))
             unseen = np.zeros(n)
             for k in range(FOLDS):
                 inside = fold != k
                 number = np.cumsum(inside) - 1
                 used = inside[rows]
-                model = LinearModel.fit(number[rows[used]], hashes[used], earlier[inside], labels[inside, c])
+                model = LinearModel.fit(number[rows[used]], hashes[used], earlier[inside], labels[inside, c], weight[inside])
                 unseen[~inside] = model.predict(rows, hashes, earlier)[~inside]
             earlier = np.column_stack([earlier, unseen])
         for model in self.models:
@@ -135,17 +139,22 @@ def _distinct_features(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def train(labelled: DataFrame, categories: list[str], id: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> ToxicityChain:
     """Learn the chain from up to about ``sample`` texts of each combination of labels, drawn by a hash of ``id``.
 
-    Rows with a null label or text teach nothing. A category without any label is predicted as rare.
+    A drawn text stands for all of its combination, so a probability means the same however many texts
+    there are. Rows with a null label or text teach nothing. A category without any label is predicted as rare.
     """
     known = labelled.dropna(subset=[text, *categories])
     counts = known.groupBy(*categories).count().withColumnRenamed("count", "_n")
     draw = F.pmod(F.xxhash64(id), F.lit(1 << 40)) / float(1 << 40)
     drawn = known.join(counts, categories).filter(draw * F.col("_n") < sample)
-    table = drawn.select(*categories, F.arrow_udf(_distinct_features, "binary")(F.col(text).cast("string")).alias("features")).toArrow()
+    table = drawn.select(*categories, "_n", F.arrow_udf(_distinct_features, "binary")(F.col(text).cast("string")).alias("features")).toArrow()
     sets = [np.frombuffer(f, np.uint64) for f in table["features"].to_pylist()]
     labels = np.column_stack([np.array(table[c].to_pylist(), float) for c in categories])
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    return ToxicityChain(categories).fit(rows, np.concatenate([np.zeros(0, np.uint64), *sets]), labels)
+    _, kind, number = np.unique(labels, axis=0, return_inverse=True, return_counts=True)
+    weight = np.array(table["_n"].to_pylist(), float) / number[kind.ravel()]
+    # One on average: the penalty of a model's weights then depends on the texts it has seen.
+    weight *= len(weight) / max(weight.sum(), 1)
+    return ToxicityChain(categories).fit(rows, np.concatenate([np.zeros(0, np.uint64), *sets]), labels, weight)
 
 
 def with_toxicity(df: DataFrame, chain: ToxicityChain, text: str = "text") -> DataFrame:
