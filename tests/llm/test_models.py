@@ -47,6 +47,16 @@ def test_toxicity_of_a_sample_keeps_the_share(docs):
     assert abs(means[0] - 0.1) < 0.03 and abs(means[1] - 0.1) < 0.01
 
 
+def test_toxic_documents_are_found(spark, data_root):
+    documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    # Half of the labels are hidden from training.
+    got = toxicity_report(documents, labels.filter("doc_id % 2 = 0")).select("doc_id", F.col("toxic").alias("found"))
+    unseen = labels.filter("doc_id % 2 = 1").join(got, "doc_id").select("toxic", "found").collect()
+    toxic, clean = ([r["found"] for r in unseen if r["toxic"] == t] for t in (1, 0))
+    assert len(toxic) > 150 and sum(toxic) >= 0.8 * len(toxic)
+    assert sum(clean) <= 0.03 * len(clean)
+
+
 def test_shards(spark, docs, odd_documents):
     rows = shard_report(odd_documents, 8).collect()
     size, slots = [0] * 8, [[] for _ in range(8)]
