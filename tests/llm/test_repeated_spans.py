@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 
 from llm.conftest import by_id
+from tripyard.llm import repeated_spans
 from tripyard.llm.repeated_spans import LENGTH, repeat_report, shared_prefixes
 
 
@@ -51,6 +52,28 @@ def test_given_texts(spark, sf_small):
     assert sum(r[1] > 0 for r in got.values()) > 5
 
 
+def test_passage_with_many_contexts(docs, monkeypatch):
+    """A made-up footer in many texts, some of which share more than the footer, is never compared in one task."""
+    monkeypatch.setattr(repeated_spans, "CONTEXTS", 20)
+    compared = repeated_spans._compare_contexts
+
+    def few(batches):
+        def watched():
+            for batch in batches:
+                assert max(Counter(batch["node"].to_pylist()).values(), default=0) <= 20
+                yield batch
+
+        return compared(watched())
+
+    monkeypatch.setattr(repeated_spans, "_compare_contexts", few)
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    footer, longer = letters(320), letters(90)
+    texts = [letters(rng.randint(0, 400)) + rng.choice(["", longer[-60:], longer]) + footer + rng.choice(["", longer[:50]]) + letters(rng.randint(0, 400)) for _ in range(120)]
+    got = check(docs(texts))
+    assert 20 < sum(r[1] > 0 for r in got.values()) < 120
+
+
 def test_no_rows(docs):
     assert repeat_report(docs(["a"]).limit(0)).count() == 0
 

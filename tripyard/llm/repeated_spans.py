@@ -14,6 +14,9 @@ A byte goes if some string of ``LENGTH`` bytes that covers it also starts elsewh
    they come by increasing value and the search ends at the number of whole blocks
    that a repeated string must share. What is left undivided is alike up to there.
 4. Inside these groups the strings themselves are compared, one for every byte.
+5. An anchor with more than ``CONTEXTS`` different contexts, such as a licence in many
+   documents, is too much for one task. Its strings are counted by their hashes instead,
+   spread over all tasks.
 """
 
 from __future__ import annotations
@@ -36,6 +39,9 @@ BLOCK = 16
 #: Whole blocks in any LENGTH bytes, however they lie.
 SHARED_BLOCKS = (LENGTH - BLOCK + 1) // BLOCK
 
+#: Different contexts of one anchor that a single task compares.
+CONTEXTS = 2000
+
 
 def _sliding(x: np.ndarray, k: int, least: bool) -> np.ndarray:
     """Minimum (or maximum) of every ``k`` neighbours."""
@@ -135,6 +141,35 @@ def _context_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["node", "context", "place", "bytes"])
 
 
+def _string_keys(values: np.ndarray, start: np.ndarray, node: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """Hashes of strings. The distance to the anchor tells two strings from one string in the contexts of two equal anchors."""
+    return span_hashes(values, start, start + LENGTH) ^ node ^ mix(distance.astype(np.uint64))
+
+
+def _context_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All strings of each context: their key and their distance to the anchor."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            node, context, place = (part.column(i).to_numpy() for i in range(3))
+            texts = part.column(3).to_pylist()
+            sizes = np.array([len(t) for t in texts])
+            counts = sizes - LENGTH + 1
+            owner = np.repeat(np.arange(len(texts)), counts)
+            inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+            start, distance = (np.cumsum(sizes) - sizes)[owner] + inside, inside - place[owner]
+            key = _string_keys(np.frombuffer(b"".join(texts), np.uint8), start, node.view(np.uint64)[owner], distance)
+            yield pa.record_batch([pa.array(x) for x in (key.view(np.int64), node[owner], context[owner], distance)], ["key", "anchor", "context", "distance"])
+
+
+def _counted_ranges(sent: DataFrame) -> DataFrame:
+    """What ``_compare_contexts`` finds, by counts of all strings. All of a context's strings hold its anchor, so they cover one range."""
+    strings = sent.mapInArrow(_context_strings, "key long, anchor long, context long, distance long")
+    again = strings.groupBy("key").count().filter("count > 1").select("key").checkpoint()
+    found = possible_matches(strings, again, "key").join(again, "key")
+    return found.groupBy("anchor", "context").agg(F.min("distance").alias("first"), (F.max("distance") + LENGTH).alias("end"))
+
+
 def repeated_in_contexts(nodes: np.ndarray, places: np.ndarray, texts: list[bytes]) -> list[list[tuple[int, int]]]:
     """Per context the byte ranges, counted from its anchor, of strings that another context of its node has too."""
     values = np.frombuffer(b"".join(texts), np.uint8)
@@ -164,8 +199,7 @@ def repeated_in_contexts(nodes: np.ndarray, places: np.ndarray, texts: list[byte
     context = np.repeat(owner[found], BLOCK)
     fits = (start >= begins[context]) & (start + LENGTH <= ends[context])
     start, context = start[fits], context[fits]
-    # The distance to the anchor tells two strings from one string in the contexts of two equal anchors.
-    key = span_hashes(values, start, start + LENGTH) ^ nodes[context] ^ mix((start - begins[context] - places[context]).astype(np.uint64))
+    key = _string_keys(values, start, nodes[context], start - begins[context] - places[context])
     _, place, count = np.unique(key, return_inverse=True, return_counts=True)
     again = count[place] > 1
     start, context = start[again], context[again]
@@ -202,10 +236,16 @@ def repeated_ranges(df: DataFrame, id: str = "doc_id", text: str = "text") -> Da
         .checkpoint()
     )
     whole = contexts.filter("copies > 1").select("anchor", "context", F.lit(None).cast("long").alias("first"), F.lit(None).cast("long").alias("end"))
-    wanted = contexts.filter("kinds > 1").select("one.id", F.struct("anchor", "context", "one.place").alias("x")).groupBy("id").agg(F.collect_list("x").alias("wanted"))
-    asked = possible_matches(texts, wanted, "id").join(wanted, "id").select("text", "wanted")
-    sent = asked.mapInArrow(_context_texts, "node long, context long, place long, bytes binary")
-    partly = sent.repartition("node").sortWithinPartitions("node").mapInArrow(_compare_contexts, "anchor long, context long, first long, end long")
+
+    def sent(some: DataFrame) -> DataFrame:
+        wanted = some.select("one.id", F.struct("anchor", "context", "one.place").alias("x")).groupBy("id").agg(F.collect_list("x").alias("wanted"))
+        asked = possible_matches(texts, wanted, "id").join(wanted, "id").select("text", "wanted")
+        return asked.mapInArrow(_context_texts, "node long, context long, place long, bytes binary")
+
+    partly = sent(contexts.filter(F.col("kinds").between(2, CONTEXTS))).repartition("node").sortWithinPartitions("node").mapInArrow(_compare_contexts, "anchor long, context long, first long, end long")
+    common = contexts.filter(F.col("kinds") > CONTEXTS)
+    if not common.isEmpty():
+        partly = partly.unionByName(_counted_ranges(sent(common)))
     ranges = found.join(whole.unionByName(partly), ["anchor", "context"])
     first = F.coalesce(F.col("place") + F.col("first"), F.greatest(F.lit(0), F.col("place") - (LENGTH - GRAM)))
     end = F.coalesce(F.col("place") + F.col("end"), F.col("place") + LENGTH)
