@@ -62,6 +62,18 @@ def test_large_nodes(docs, monkeypatch):
     check(docs(texts))
 
 
+def test_near_pairs_among_texts_with_a_template(docs, monkeypatch):
+    """Made-up texts share a template but stay below the threshold; some have a near copy, which must be found."""
+    monkeypatch.setattr(near_duplicates, "NODE_ROWS", 20)
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 1)
+    rng = random.Random(7)
+    template = [f"p{i}" for i in range(170)]
+    texts = [template + [f"u{rng.randrange(10**6)}" for _ in range(24)] for _ in range(300)]
+    near = [edited(rng, t, 5) for t in texts]
+    got = check(docs([" ".join(t) for t in texts] + near))
+    assert sum(not kept for _, _, kept in got.values()) >= 150
+
+
 def test_odd_rows(docs):
     df = docs([None, "", " \n", "one two", "ONE  two", "one two three", "a b c d e", "A b\tc d e", None, "z " * 50000, "z " * 9])
     check(df)

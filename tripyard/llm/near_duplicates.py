@@ -12,9 +12,15 @@
 4. In each node, classes whose tokens agree often enough form candidate groups.
    Groups that several trees find are kept once. Their full sets are then compared
    exactly, and links that connect each group are returned, never all pairs.
+5. A node that stays large is crowded: its texts are near copies or share a template.
+   It is dealt into parts, which links near copies. Then all texts of crowded nodes that
+   share a shingle with at most ``NODE_ROWS`` of each other, and aren't linked yet, are
+   compared too. That finds near pairs among texts with a common template.
 
 A pair at similarity ``s`` is missed by one tree with probability of at most about
 ``1 - s`` per branching, so ``TREES`` trees miss a pair at 0.8 about once in 100,000.
+This doesn't hold for two texts of crowded nodes if each shingle they share stands in more
+than ``NODE_ROWS`` texts there. Only the parts can link them, and may miss them.
 """
 
 from __future__ import annotations
@@ -35,7 +41,7 @@ from tripyard.session import new_work_dir
 TOKENS = 64
 TREES = 8
 NODE_ROWS = 2000
-#: Branchings of a node that stays large. After them it is full of similar texts and is dealt into parts.
+#: Branchings of a node that stays large. After them it is crowded and is dealt into parts.
 DEPTH = 3
 #: Members that all parts of such a node have in common, on average. They link the parts.
 PIVOTS = 64
@@ -188,8 +194,9 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _branched(classes: DataFrame) -> DataFrame:
-    """(node, id, tokens): the nodes of all trees, none with many more than NODE_ROWS classes."""
+def _branched(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(node, id, tokens): the nodes of all trees, none with many more than NODE_ROWS classes; and the ids in crowded nodes, if any."""
+    crowded = None
     trees = [tree for tree, width in enumerate(_WIDTHS) for _ in range(width)]
     level = classes.select("id", "tokens", F.posexplode("nodes").alias("_at", "node")).withColumn("tree", F.element_at(F.array(*map(F.lit, trees)), F.col("_at") + 1))
     small = []
@@ -206,6 +213,7 @@ def _branched(classes: DataFrame) -> DataFrame:
                 nodes = F.when(F.col("tree") == tree, F.array(*(F.xxhash64("node", F.lit(p), F.substring("tokens", p + 1, 1)) for p in at))).otherwise(nodes)
             level = level.select("id", "tokens", "tree", F.explode(nodes).alias("node")).checkpoint()
         else:
+            crowded = _written(level.select("id").distinct(), "crowded-ids")
             parts = F.sequence(F.lit(0).cast("long"), F.floor(F.col("count") / NODE_ROWS))
             draw = F.xxhash64("node", "id")
             common = F.pmod(draw, F.ceil(F.col("count") / PIVOTS)) == 0
@@ -215,13 +223,45 @@ def _branched(classes: DataFrame) -> DataFrame:
     out = level.select("node", "id", "tokens")
     for part in small:
         out = out.unionByName(part)
-    return out
+    return out, crowded
 
 
 def _by_node(df: DataFrame) -> DataFrame:
     return df.repartition("node").sortWithinPartitions("node")
 
 
+def _single_shingles(words: int) -> Callable:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = shingle_sets(part.column(2), words)
+                sizes = [len(s) for s in sets]
+                ids, components = (np.repeat(part.column(i).to_numpy(), sizes) for i in (0, 1))
+                node = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+                yield pa.record_batch([pa.array(x) for x in (node, ids, components)], ["node", "id", "component"])
+
+    return read
+
+
+def _sharing_rare_shingles(texts: DataFrame, crowded: DataFrame, links: DataFrame, classes: DataFrame, words: int) -> DataFrame:
+    """(node, id, tokens): a node for each shingle of at most NODE_ROWS crowded texts that ``links`` don't connect yet."""
+    reached = connected_components(links)
+    members = possible_matches(texts, crowded, "id").join(crowded, "id").join(reached, "id", "left")
+    members = members.select("id", F.coalesce("component", "id").alias("component"), "text")
+    shingles = members.mapInArrow(_single_shingles(words), "node long, id long, component long")
+    nodes = shingles.groupBy("node").agg(
+        F.count("*").alias("count"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        *(F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"ids{i}") for i in (0, 1)),
+    )
+    # Shingles of the same texts make one node.
+    nodes = nodes.filter((F.col("count") <= NODE_ROWS) & (F.col("low") < F.col("high"))).groupBy("count", "ids0", "ids1").agg(F.min("node").alias("node"))
+    nodes = _written(nodes.select("node"), "rare-shingles")
+    found = possible_matches(shingles, nodes, "node").join(nodes, "node").select("node", "id")
+    return found.join(classes.select("id", "tokens"), "id").select("node", "id", "tokens")
+
+
 def near_duplicate_classes(df: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per document: id, n_shingles, component_id (the smallest id reachable by links) and kept.
 
@@ -235,14 +275,19 @@ def near_duplicate_classes(df: DataFrame, id: str = "doc_id", text: str = "text"
 
     filled = signed.filter("size > 0")
     classes = filled.groupBy("digest").agg(F.min(F.struct("id", "tokens", "nodes")).alias("c"), F.count("*").alias("copies")).select("digest", "copies", "c.*").checkpoint()
-    groups = _by_node(_branched(classes)).mapInArrow(_candidate_groups(threshold), "node long, id long").distinct()
-
-    groups = _written(groups, "near-duplicate-groups")
-    ids = groups.select("id").distinct()
-    # An inner join: Spark would move a semi join below the filter and shuffle every text.
-    members = possible_matches(texts, ids, "id").join(ids, "id")
-    sets = members.select("id", F.arrow_udf(_shingles(words), "binary")("text").alias("shingles"))
-    links = _by_node(groups.join(sets, "id")).mapInArrow(_exact_links(threshold), "a long, b long")
+    def linked(nodes: DataFrame) -> DataFrame:
+        groups = _written(_by_node(nodes).mapInArrow(_candidate_groups(threshold), "node long, id long").distinct(), "near-duplicate-groups")
+        ids = groups.select("id").distinct()
+        # An inner join: Spark would move a semi join below the filter and shuffle every text.
+        members = possible_matches(texts, ids, "id").join(ids, "id")
+        sets = members.select("id", F.arrow_udf(_shingles(words), "binary")("text").alias("shingles"))
+        return _by_node(groups.join(sets, "id")).mapInArrow(_exact_links(threshold), "a long, b long")
+
+    nodes, crowded = _branched(classes)
+    links = linked(nodes)
+    if crowded is not None:
+        links = links.checkpoint()
+        links = links.unionByName(linked(_sharing_rare_shingles(texts, crowded, links, classes, words)))
 
     reached = connected_components(links)
     merged = classes.join(reached, "id", "left").filter("copies > 1 or component is not null").select("digest", F.coalesce("component", "id").alias("component"))
