@@ -4,7 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.llm import decontaminate, language, near_duplicates, packing, quality, repeated_spans, secrets, sharding, token_counts, toxicity
+from tripyard.llm import (
+    decontaminate,
+    language,
+    lexical_search,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_spans,
+    secrets,
+    sharding,
+    token_counts,
+    toxicity,
+    vector_codes,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -59,3 +73,18 @@ def run_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_repeated_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of each document without passages of 400 bytes that the corpus repeats."""
     return repeated_spans.repeat_report(_table(spark, sf_dir, "documents"))
+
+
+def run_vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding in eight bytes, with what that costs in precision."""
+    return vector_codes.code_report(_table(spark, sf_dir, "embeddings"))
+
+
+def run_lexical_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents closest in words to each evaluation item, to review what training could give away."""
+    return lexical_search.rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def run_vector_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, to look into how the corpus hangs together."""
+    return vector_search.nearest_vectors(_table(spark, sf_dir, "embeddings"))
