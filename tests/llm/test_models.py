@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from llm.conftest import by_id
 from tripyard.llm.language import keep_identified, language_report
 from tripyard.llm.sharding import shard_report
-from tripyard.llm.toxicity import toxicity_report, train, with_toxicity
+from tripyard.llm.toxicity import drawn_documents, toxicity_report, train, with_toxicity
 
 
 def test_language(spark, docs, sf_mid):
@@ -43,10 +43,19 @@ def test_toxicity_of_a_sample_keeps_the_share(docs):
     """A tenth of the made-up texts are toxic and a common word hints at it; a small sample must not make that half of them."""
     texts = docs([f"{'hint' if i % 10 == 0 or i % 4 == 0 else 'plain'} word{i % 7}" for i in range(4000)])
     labelled = texts.withColumn("toxic", F.when(F.col("doc_id") % 10 == 1, 1).otherwise(0))
-    means = [with_toxicity(texts, train(labelled, ["toxic"], sample=n)).agg(F.avg("p_toxic")).first()[0] for n in (200, 4000)]
+    means = [with_toxicity(texts, train(texts, labelled, ["toxic"], sample=n)).agg(F.avg("p_toxic")).first()[0] for n in (200, 4000)]
     assert abs(means[0] - 0.1) < 0.03 and abs(means[1] - 0.1) < 0.01
 
 
+def test_texts_are_not_shuffled_for_training(docs):
+    """Only the drawn labels move: the plan that reads the training texts has no exchange of these."""
+    texts = docs([f"word{i % 7}" for i in range(50)])
+    labels = texts.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    plan = drawn_documents(texts, labels, ["toxic"])._jdf.queryExecution().executedPlan().toString()
+    texts_side = plan.split("BroadcastHashJoin")[1].split("BroadcastExchange")[0]
+    assert "text" in texts_side and "Exchange" not in texts_side and "SortMergeJoin" not in plan
+
+
 def test_toxic_documents_are_found(spark, data_root):
     documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     # Half of the labels are hidden from training.

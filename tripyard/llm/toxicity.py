@@ -136,16 +136,27 @@ def _distinct_features(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.concat_arrays(parts)
 
 
-def train(labelled: DataFrame, categories: list[str], id: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> ToxicityChain:
-    """Learn the chain from up to about ``sample`` texts of each combination of labels, drawn by a hash of ``id``.
+def drawn_documents(documents: DataFrame, labels: DataFrame, categories: list[str], id: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> DataFrame:
+    """Up to about ``sample`` documents of each combination of labels, drawn by a hash of ``id``, with its full count ``_n``.
 
-    A drawn text stands for all of its combination, so a probability means the same however many texts
-    there are. Rows with a null label or text teach nothing. A category without any label is predicted as rare.
+    The draw is made among the labels, so only the texts of drawn documents are moved.
     """
-    known = labelled.dropna(subset=[text, *categories])
+    known = labels.select(id, *categories).dropna()
     counts = known.groupBy(*categories).count().withColumnRenamed("count", "_n")
     draw = F.pmod(F.xxhash64(id), F.lit(1 << 40)) / float(1 << 40)
-    drawn = known.join(counts, categories).filter(draw * F.col("_n") < sample)
+    # A few thousand rows of numbers, whatever the size of the tables.
+    chosen = known.join(F.broadcast(counts), categories).filter(draw * F.col("_n") < sample)
+    return documents.select(id, text).dropna().join(F.broadcast(chosen), id)
+
+
+def train(documents: DataFrame, labels: DataFrame, categories: list[str], id: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> ToxicityChain:
+    """Learn the chain from documents drawn by :func:`drawn_documents`.
+
+    A drawn text stands for all of its combination, so a probability means the same however many texts
+    there are. Rows with a null label or text teach nothing, nor do labels without a document. A category
+    without any label is predicted as rare.
+    """
+    drawn = drawn_documents(documents, labels, categories, id, text, sample)
     table = drawn.select(*categories, "_n", F.arrow_udf(_distinct_features, "binary")(F.col(text).cast("string")).alias("features")).toArrow()
     sets = [np.frombuffer(f, np.uint64) for f in table["features"].to_pylist()]
     labels = np.column_stack([np.array(table[c].to_pylist(), float) for c in categories])
@@ -174,5 +185,5 @@ def toxicity_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: the chance that it is of low quality and, given that, toxic; ``toxic`` is the verdict."""
     judged = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic").dropDuplicates(["doc_id"])
     texts = documents.select("doc_id", "text")
-    chain = train(texts.join(judged, "doc_id"), ["low_quality", "toxic"])
+    chain = train(texts, judged, ["low_quality", "toxic"])
     return with_toxicity(texts, chain).select("doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
