@@ -8,11 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tripyard.llm.packing import pack_documents, packed_sequences, plan_packing
-from tripyard.llm.pretokens import DEFAULT_TOKENIZER
+from tripyard.llm.packing import Encoder, pack_documents, packed_sequences, plan_packing
+from tripyard.llm.pretokens import DEFAULT_TOKENIZER, read_tokenizer
 from tripyard.llm.token_counts import token_report
 
 ODD = [None, "", " ", "\n\n", "<|endoftext|> a<|startoftext|>b", "<|ENDOFTEXT|>", "It's we'll ''s !'s 12ab İstanbul ΣΑΣ ǅ é ́x 日本語 ½ ² \x1c a\x85b 😀👍🏽", "ſ K Å ٣٤ ४ ​‍ a­b", "a" * 5000, "a\0b \0 c", "word " * 9000]
@@ -91,3 +92,16 @@ def test_sequences_hold_their_documents(docs, tokenizer):
     rows = packed_sequences(docs(["one two", None, "three"])).collect()
     assert len(rows) == 1 and sorted(rows[0]["doc_ids"]) == [1, 2, 3]
     assert tokenizer.decode([i for i in np.frombuffer(rows[0]["ids"], "<u4") if i]).replace("</w>", "").split() in (["one", "two", "three"], ["three", "one", "two"])
+
+
+def test_ids_after_words_were_forgotten(spark, tokenizer, sf_small):
+    """An encoder with room for few words gives the library's ids, for words it has dropped and met again too."""
+    encoder = Encoder(read_tokenizer())
+    encoder.words.limit = 700
+    texts = [r["text"] or "" for r in spark.read.parquet(f"{sf_small}/documents.parquet").orderBy("doc_id").collect()]
+    texts = [t or "" for t in ODD] + texts[:60] + ["b" * 70 + " " + "é" * 33, "a" * 64 + "!"] + texts[:30]
+    for at in range(0, len(texts), 7):
+        some = texts[at : at + 7]
+        ids, offsets = encoder(pa.array(some))
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in some]
+    assert encoder(pa.array([None, ""], pa.string()))[1].tolist() == [0, 0, 0]

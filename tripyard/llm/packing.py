@@ -16,7 +16,6 @@ pieces of its length.
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,14 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.llm.merging import LONG, PieceMerger, gathered
 from tripyard.llm.numbering import number_rows
 from tripyard.llm.pretokens import Pretokenizer, read_tokenizer
-from tripyard.llm.textbytes import SPACED_WORDS, WORDS_AT_ONCE, Recent, Words, slices
+from tripyard.llm.textbytes import SPACED_WORDS, WORDS_AT_ONCE, Words, slices, span_hashes
 from tripyard.llm.token_counts import byte_letters
 
 SEQUENCE_TOKENS = 2048
-#: Words, and pieces of words, whose ids a worker remembers.
-REMEMBERED = 150_000
+#: Words whose ids a worker remembers, about 40 bytes each.
+REMEMBERED = 500_000
 
 
 class RoomTree:
@@ -105,18 +105,36 @@ def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> np.
     return np.array(sorted(plan), np.int64).reshape(-1, 5)
 
 
-class PieceIds(dict):
-    """piece of a word -> its token ids, asked of the tokenizer's merge model once."""
+class WordIds:
+    """Token ids of words seen lately, in arrays sorted by the words' hashes."""
 
-    def __init__(self, model):
-        super().__init__()
-        self.model = model
-        self.letters = dict(enumerate(byte_letters()))
+    def __init__(self, limit: int):
+        self.limit, self.now = limit, 0
+        self.hashes, self.used = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.begins, self.sizes, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def unknown(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of the hashes that aren't here."""
+        at = np.searchsorted(self.hashes, hashes)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        return np.flatnonzero(~known)
 
-    def __missing__(self, piece: str) -> bytes:
-        letters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
-        ids = self[piece] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
-        return ids
+    def add(self, hashes: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Add words, sorted by hash. The words used longest ago go when there are too many."""
+        if len(self.hashes) + len(hashes) > self.limit:
+            kept = np.flatnonzero(self.used > np.median(self.used)) if len(self.used) else self.used
+            self.pool = self.ids_of(kept)
+            self.hashes, self.used, self.sizes = self.hashes[kept], self.used[kept], self.sizes[kept]
+            self.begins = np.cumsum(self.sizes) - self.sizes
+        at = np.searchsorted(self.hashes, hashes)
+        self.begins = np.insert(self.begins, at, len(self.pool) + np.cumsum(sizes) - sizes)
+        self.hashes, self.sizes, self.used = np.insert(self.hashes, at, hashes), np.insert(self.sizes, at, sizes), np.insert(self.used, at, self.now)
+        self.pool = np.concatenate([self.pool, ids.astype(np.uint32)])
+
+    def ids_of(self, words: np.ndarray) -> np.ndarray:
+        """Ids of the words at these places, one after the other."""
+        return gathered(self.pool, self.begins, self.sizes, words)[1]
 
 
 class Encoder:
@@ -126,47 +144,59 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.split = Pretokenizer(tokenizer_json)
-        self.pieces = PieceIds(Tokenizer.from_str(tokenizer_json).model)
-        self.special = {text: array("I", [i]).tobytes() for text, i in self.split.special.items()}
-        self.words = Recent(REMEMBERED)
-
-    def _learn(self, words: dict[int, str]) -> dict[int, bytes]:
-        """Split all new words in one pass. A zero character between them is a piece of its own."""
-        ids = self.pieces.__getitem__
-        plain = {h: w for h, w in words.items() if "\0" not in w and "<|" not in w}
-        learned, found, hashes = {}, [], iter(plain)
-        for part in self.split.parts(" \0 ".join(plain.values())):
-            for piece in part:
-                if piece == "\0":
-                    learned[next(hashes)] = found[0] if len(found) == 1 else b"".join(found)
-                    found = []
-                else:
-                    found.append(ids(piece))
-        if plain:
-            learned[next(hashes)] = b"".join(found)
-        for h in words.keys() - plain.keys():
-            learned[h] = b"".join(self.special[p] if isinstance(p, str) else b"".join(map(ids, p)) for p in self.split.parts(words[h]))
-        return learned
+        self.merge, self.model = PieceMerger(self.split.model), Tokenizer.from_str(tokenizer_json).model
+        self.letters = dict(enumerate(byte_letters()))
+        self.words = WordIds(REMEMBERED)
+
+    def _long_piece(self, piece: bytes) -> list[int]:
+        return [t.id for t in self.model.tokenize(piece.decode("latin-1").translate(self.letters))]
+
+    def _odd_word(self, text: str) -> list[int]:
+        return [i for part in self.split.parts(text) for i in ([self.split.special[part]] if isinstance(part, str) else self._ids(part)[1].tolist())]
+
+    def _ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(number of ids of each piece, all ids, pieces that are a zero character); each different piece is merged once."""
+        values = np.frombuffer("\n".join([*pieces, ""]).encode(), np.uint8)
+        ends = np.flatnonzero(values == 0x0A)
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        _, one, place = np.unique(span_hashes(values, starts, ends), return_index=True, return_inverse=True)
+        first, width = starts[one], (ends - starts)[one]
+        long = np.flatnonzero(width > LONG)
+        sizes, ids = self.merge(values, first, np.where(width > LONG, 1, width))
+        begins = np.cumsum(sizes) - sizes
+        for i in long.tolist():
+            found = self._long_piece(values[first[i] : first[i] + width[i]].tobytes())
+            begins[i], sizes[i], ids = len(ids), len(found), np.append(ids, found)
+        return *gathered(ids, begins, sizes, place), (ends - starts == 1) & (values[starts] == 0)
+
+    def _learn(self, w: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(number of ids of each word, all ids). Words are split in one pass, with zero characters between them."""
+        # Each word is copied with the three bytes after it, which then become the mark.
+        starts, sizes = w.starts[which], w.ends[which] - w.starts[which]
+        _, text = gathered(np.append(w.values, np.zeros(3, np.uint8)), starts, sizes + 3, np.arange(len(which)))
+        after = np.cumsum(sizes + 3) - 3
+        for i, letter in enumerate(b" \0 "):
+            text[after + i] = letter
+        joined = text.tobytes()
+        if joined.count(b"\0") > len(which) or b"<|" in joined:
+            found = [self._odd_word(w.text(i)) for i in which.tolist()]
+            return np.array([len(f) for f in found]), np.array([i for f in found for i in f], np.int64)
+        sizes, ids, mark = self._ids([p for part in self.split.parts(joined.decode()) for p in part])
+        word = np.cumsum(mark) - mark
+        return np.bincount(word[~mark], sizes[~mark], len(which)).astype(np.int64), ids[np.repeat(~mark, sizes)]
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after the other, offsets of the texts)."""
         w = Words(column, SPACED_WORDS, lower=False)
         hashes, index, place = w.distinct()
-        if len(self.pieces) > 2 * REMEMBERED:
-            self.pieces.clear()
-        keys = hashes.tolist()
-        ids = list(map(self.words.get, keys))
-        if new := {h: w.text(i) for h, i, known in zip(keys, index, ids) if known is None}:
-            learned = self._learn(new)
-            for h, value in learned.items():
-                self.words.put(h, value)
-            ids = [learned[h] if known is None else known for h, known in zip(keys, ids)]
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
-        pool, begins = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
-        sizes, begins = sizes[place], begins[place]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        out = pool[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
-        return out, ends[w.first]
+        known = self.words
+        known.now += 1
+        known.used[np.searchsorted(known.hashes, np.delete(hashes, known.unknown(hashes)))] = known.now
+        new = known.unknown(hashes)
+        if len(new):
+            known.add(hashes[new], *self._learn(w, np.array(index)[new]))
+        words = np.searchsorted(known.hashes, hashes)[place]
+        return known.ids_of(words), np.concatenate([[0], np.cumsum(known.sizes[words])])[w.first]
 
 
 _encoders: dict[int, Encoder] = {}  # one per tokenizer and worker process, kept between tasks
