@@ -45,7 +45,7 @@ class ItemIndex:
                 k = min(n, window)
                 for at in range(first, first + n - k + 1):
                     named = self.windows.setdefault(_joined(words, at, k), [])
-                    if item not in named:
+                    if named[-1:] != [item]:
                         named.append(item)
         for k in {min(int(n), window) for n in words.counts if n}:
             at, h = words.window_hashes(k)
@@ -150,7 +150,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, share: float = 0.05) -> DataFrame:
-    """Documents without those in which item passages make up ``share`` of the words or more."""
-    found = match_items(documents, benchmark)
+    """Documents without those in which item passages make up ``share`` of the words or more. Their columns stay as they are."""
+    found = match_items(documents.select(F.struct("*").alias("_row"), "text"), benchmark)
     hit = _n_hit(F.col("overlap"))
-    return found.filter((hit == 0) | (hit < share * F.col("overlap")["n_words"])).select(documents.columns)
+    return found.filter((hit == 0) | (hit < share * F.col("overlap")["n_words"])).select("_row.*")

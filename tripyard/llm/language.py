@@ -171,6 +171,6 @@ def language_report(documents: DataFrame) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, min_score: float = 0.3) -> DataFrame:
-    """Documents whose language is recognised: with letters, and no tie between the languages."""
-    found = with_language(documents, train(documents))
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(documents.columns)
+    """Documents whose language is recognised: with letters, and no tie between the languages. Their columns stay as they are."""
+    found = with_language(documents.select(F.struct("*").alias("_row"), "text"), train(documents))
+    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("_row.*")
