@@ -314,3 +314,33 @@ def test_validation_of_no_rows(spark):
     work = tempfile.mkdtemp(prefix="run-validate-", dir="/tmp")
     none = spark.createDataFrame([], QUARANTINE_SCHEMA).drop("reason")
     assert run_validation(spark, none, f"{work}/trips", f"{work}/quarantine") == {"passed": 0, "quarantined": 0}
+
+
+def test_each_yellow_load_reads_every_file_in_its_own_encoding(spark):
+    """Made-up months of three layouts in three encodings: batch load, keyed table and stream give the same rows."""
+    from tripyard.operators.harmonize import parse_lines
+    from tripyard.plans import maintenance
+    from tripyard.streaming.landing import run_until_caught_up
+    from tripyard.streaming.yellow import read_yellow_stream_table, start_yellow_stream
+
+    encoding = {"2010": "UTF-8", "2016": "UTF-16BE", "20": "UTF-16LE", "2016-12": "UTF-8"}
+    written = {"2010-03": "utf-8", "2011-01": "utf-16-le", "2016-07": "utf-16-be", "2016-12": "utf-8", "2018-02": "utf-16-le"}
+    work = tempfile.mkdtemp(prefix="run-encodings-", dir="/tmp")
+    os.mkdir(f"{work}/files")
+    lines = []
+    for period, name in written.items():
+        era = era_for_period(period)
+        some = [",".join(f"Größe {period}" if f == "vendor_id" else str(i + n) for n, f in enumerate(era.fields)) for i in range(3)]
+        lines += [(period, line) for line in some]
+        _write(f"{work}/files/{yellow_file_name(period)}", "\n".join([",".join(era.fields), *some]) + "\n", name)
+    want = sorted(map(str, parse_lines(spark.createDataFrame(lines, "period string, line string"), keep=()).collect()))
+    rows = lambda df: sorted(map(str, df.select(*CANONICAL_YELLOW_COLUMNS).collect()))
+    assert rows(read_months(spark, f"{work}/files", encoding=encoding)) == want
+    while maintenance.incremental_load(spark, f"{work}/table", f"{work}/files", max_periods=2, encoding=encoding):
+        pass
+    maintenance.replace_period(spark, f"{work}/table", f"{work}/files", "2016-07", encoding)
+    assert rows(maintenance.read_period_table(spark, f"{work}/table")) == want
+    run_until_caught_up(start_yellow_stream(spark, f"{work}/files", f"{work}/stream", f"{work}/checkpoint", encoding))
+    assert rows(read_yellow_stream_table(spark, f"{work}/stream")) == want
+    with pytest.raises(ValueError, match="2018-02"):
+        read_months(spark, f"{work}/files", encoding={"2010": "UTF-8", "2011": "UTF-16LE", "2016": "UTF-8"})

@@ -64,6 +64,11 @@ def parse_timestamp(c: Column | str) -> Column:
     return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
+def parse_moment(c: Column | str) -> Column:
+    """As :func:`parse_timestamp`, but NULL for a text without a time of day."""
+    return F.when(F.contains(trimmed(c), F.lit(":")), parse_timestamp(c))
+
+
 def parse_exact(c: Column | str, type_name: str) -> Column:
     """Parse a field of fixed form, without padding: text, int, double or a YYYY-MM-DD HH:MM:SS time.
 

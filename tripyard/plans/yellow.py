@@ -24,7 +24,7 @@ from tripyard.operators import models
 from tripyard.operators.harmonize import era_of_period, line_field, parse_lines
 from tripyard.schemas import CANONICAL_YELLOW_COLUMNS, YELLOW_ERAS, era_by_letter, yellow_source_type
 from tripyard.session import new_work_dir
-from tripyard.sources.months import DEFAULT_ENCODING, read_months
+from tripyard.sources.months import DEFAULT_ENCODING, Encoding, read_months
 from tripyard.sources.tables import read_table
 
 # Periods loaded by default when only some months are wanted: both sides of every era boundary.
@@ -59,9 +59,12 @@ def harmonize_era(lines: DataFrame, letter: str) -> DataFrame:
 
 
 def load_yellow_trips(
-    spark: SparkSession, files_root: str, periods: Iterable[str] | None = None, with_source: bool = False, encoding: str = DEFAULT_ENCODING
+    spark: SparkSession, files_root: str, periods: Iterable[str] | None = None, with_source: bool = False, encoding: Encoding = DEFAULT_ENCODING
 ) -> DataFrame:
-    """Monthly yellow-cab files → canonical 24-column table (all months present, or ``periods``)."""
+    """Monthly yellow-cab files → canonical 24-column table (all months present, or ``periods``).
+
+    ``encoding`` is one for all files or a mapping from the beginning of a period ('2010', '2016-07') to the encoding of its files.
+    """
     return read_months(spark, files_root, periods, encoding=encoding, with_source=with_source)
 
 
@@ -258,6 +261,29 @@ def tip_rate_by_payment(rows: DataFrame) -> DataFrame:
         (F.col("tipped") / F.col("trips")).alias("tipped_share"), "mean_tip_rate",
     )
 
+
+# Payment texts and codes that revenue is reported by; every other text is 'other'.
+REVENUE_PAYMENTS = {"card": ("crd", "credit", "1"), "cash": ("csh", "cash", "2"), "no charge": ("no charge", "3"), "dispute": ("dispute", "4")}
+
+
+def revenue_subtotals(rows: DataFrame) -> DataFrame:
+    """Trips and revenue by pickup year, vendor and payment, with every subtotal and the grand total.
+
+    A column that a row sums over is NULL and flagged (``all_years`` and so on), which tells totals from
+    trips whose value is NULL. Trips are summed to one row per combination before the totals are built.
+    """
+    text = F.lower(F.trim("payment_type"))
+    payment = F.when(text.isNotNull(), F.lit("other"))
+    for name, texts in REVENUE_PAYMENTS.items():
+        payment = F.when(text.isin(*texts), F.lit(name)).otherwise(payment)
+    keys = {"trip_year": "all_years", "vendor_id": "all_vendors", "payment": "all_payments"}
+    sums = rows.groupBy("trip_year", "vendor_id", payment.alias("payment")).agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount"))
+    return (
+        sums.cube(*keys)
+        .agg(*[(F.grouping(k) == 1).alias(flag) for k, flag in keys.items()], F.sum("n").alias("trips"), F.sum("amount").alias("revenue"))
+    )
+
+
 def speed_outliers(rows: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataFrame:
     """Per month file: trips with distance and both times, those ending before they start, and impossibly fast ones."""
     secs = seconds_between("pickup_datetime", "dropoff_datetime")
@@ -390,6 +416,10 @@ def run_yellow_zone_backfill_need(spark: SparkSession, root: str) -> DataFrame:
     return zone_backfill_need(_rows(spark, root))
 
 
+def run_revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_subtotals(_rows(spark, root))
+
+
 def run_yellow_speed_outliers(spark: SparkSession, root: str) -> DataFrame:
     return speed_outliers(_rows(spark, root))
 
@@ -580,3 +610,11 @@ SELECT period, count(*) AS trips,
                           AND lon <> 0 AND lon BETWEEN -180 AND 180 AND lat <> 0 AND lat BETWEEN -90 AND 90) AS with_coordinates
 FROM (SELECT *, TRY_CAST(pickup_longitude AS DOUBLE) AS lon, TRY_CAST(pickup_latitude AS DOUBLE) AS lat FROM {_C} c) x
 GROUP BY period"""
+
+REVENUE_SUBTOTALS_SQL = f"""
+SELECT trip_year, vendor_id, payment, grouping(trip_year) = 1 AS all_years, grouping(vendor_id) = 1 AS all_vendors,
+       grouping(payment) = 1 AS all_payments, CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS revenue
+FROM (SELECT *, CASE lower(trim(payment_type))
+        {" ".join(f"WHEN '{t}' THEN '{name}'" for name, texts in REVENUE_PAYMENTS.items() for t in texts)}
+        ELSE CASE WHEN payment_type IS NOT NULL THEN 'other' END END AS payment FROM {_C} c) x
+GROUP BY CUBE (trip_year, vendor_id, payment)"""
