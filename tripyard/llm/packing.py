@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tripyard.llm.merging import LONG, PieceMerger, gathered
 from tripyard.llm.numbering import number_rows
 from tripyard.llm.pretokens import Pretokenizer, read_tokenizer
-from tripyard.llm.textbytes import SPACED_WORDS, WORDS_AT_ONCE, Words, slices, span_hashes
+from tripyard.llm.textbytes import SPACED_WORDS, Words, slices, span_hashes
 from tripyard.llm.token_counts import byte_letters
 
 SEQUENCE_TOKENS = 2048
@@ -141,13 +142,19 @@ class Encoder:
     """Token ids of texts, put together from the remembered ids of their words between blanks."""
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.split = Pretokenizer(tokenizer_json)
-        self.merge, self.model = PieceMerger(self.split.model), Tokenizer.from_str(tokenizer_json).model
+        self.tokenizer_json, self.split = tokenizer_json, Pretokenizer(tokenizer_json)
+        self.merge = PieceMerger(self.split.model)
+        self.split.model = None  # tens of megabytes that the merger doesn't need
         self.letters = dict(enumerate(byte_letters()))
         self.words = WordIds(REMEMBERED)
 
+    @cached_property
+    def model(self):
+        """The library's merge model, loaded when a long piece needs it."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.tokenizer_json).model
+
     def _long_piece(self, piece: bytes) -> list[int]:
         return [t.id for t in self.model.tokenize(piece.decode("latin-1").translate(self.letters))]
 
@@ -219,7 +226,7 @@ def tokenized_pieces(df: DataFrame, text: str = "text", capacity: int = SEQUENCE
         encoder = _encoders.get(key) or _encoders.setdefault(key, Encoder(spec.value))
         for column in texts:
             rows = []
-            for part in slices(pa.record_batch([column], ["text"]), "text", WORDS_AT_ONCE):
+            for part in slices(pa.record_batch([column], ["text"]), "text"):
                 found, offsets = encoder(part.column(0))
                 data = found.astype("<u4", copy=False).tobytes()
                 for first, last in zip((4 * offsets[:-1]).tolist(), (4 * offsets[1:]).tolist()):
