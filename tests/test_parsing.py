@@ -129,3 +129,11 @@ def test_no_layout_for_period_raises(bad):
 
     with pytest.raises(ValueError, match=bad):
         era_for_period(bad)
+
+
+def test_coordinate_text_has_no_exponent(spark):
+    from tripyard.functions.trips import coordinate_text
+
+    values = {0.0001: "0.0001", -0.00012345: "-0.00012345", 0.0: "0.0", -73.9912: "-73.9912", 1e7: "10000000.0", None: None, 0.001: "0.001", 1e-18: "0.000000000000000001"}
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert {r["v"]: r["t"] for r in df.select("v", coordinate_text("v").alias("t")).collect()} == values

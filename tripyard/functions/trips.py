@@ -60,8 +60,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def coordinate_text(c: Column | str) -> Column:
-    """A parsed coordinate as its shortest decimal text ('-73.9912', '0.0')."""
-    return _col(c).cast("string")
+    """A parsed coordinate as its shortest decimal text ('-73.9912', '0.0'), without exponent: 0.0001 gives '0.0001'."""
+    text = _col(c).cast("string")
+    digits = F.rtrim(text.try_cast("decimal(38,18)").cast("string"), F.lit("0"))
+    plain = F.when(F.endswith(digits, F.lit(".")), F.concat(digits, F.lit("0"))).otherwise(digits)
+    return F.when(F.contains(text, F.lit("E")), F.coalesce(plain, text)).otherwise(text)
 
 
 def row_text(columns: Sequence[Column | str], sep: str = " ") -> Column:

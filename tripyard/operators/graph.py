@@ -134,3 +134,34 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     else:
         raise RuntimeError(f"{changed} nodes still change their component after {max_iter} rounds")
     return labels
+
+
+def shortest_paths(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """(src, dst, cost, path) of the cheapest way between every two nodes that edges (src, dst, cost) link.
+
+    ``edges`` has one row per ordered pair of different nodes and costs above 0. Each round extends the
+    paths that the last one improved by one edge and keeps the cheapest of each pair. Paths have as many
+    edges as there were rounds at most, so the result is complete when nothing improves; it fails if
+    ``max_rounds`` don't get there. ``path`` lists the nodes from ``src`` to ``dst``.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.select("src", "dst", "cost").checkpoint()
+    steps = edges.select(F.col("src").alias("dst"), F.col("dst").alias("next"), F.col("cost").alias("step"))
+    known = edges.withColumn("path", F.array("src", "dst"))
+    latest = known
+    for _ in range(max_rounds):
+        # Only the last stop of the best extension is kept; the path before it is looked up afterwards.
+        longer = (
+            latest.select("src", "dst", "cost")
+            .join(steps, "dst")
+            .filter("src <> next")
+            .groupBy("src", F.col("next").alias("to"))
+            .agg(F.min(F.struct((F.col("cost") + F.col("step")).alias("cost"), F.col("dst").alias("via"))).alias("best"))
+        )
+        old = known.select("src", F.col("dst").alias("to"), F.col("cost").alias("old_cost"))
+        better = longer.join(old, ["src", "to"], "left").filter("old_cost is null or best.cost < old_cost").select("src", "to", "best.cost", F.col("best.via").alias("dst"))
+        latest = better.join(latest.select("src", "dst", "path"), ["src", "dst"]).select("src", F.col("to").alias("dst"), "cost", F.concat("path", F.array("to")).alias("path")).checkpoint()
+        if latest.isEmpty():
+            return known
+        known = known.join(latest.select("src", "dst"), ["src", "dst"], "left_anti").unionByName(latest).checkpoint()
+    raise RuntimeError(f"shortest paths still improve after {max_rounds} rounds")

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.functions.parsing import blank_to_null, parse_number, parse_timestamp
 from tripyard.plans.cleansing import cleanse_trips
+from tripyard.operators.intervals import after_quiet_spells
 from tripyard.schemas import CLEANSED_PARTITION_COLUMNS, CLEANSED_SCHEMA, DEFAULT_CITY, LANDING_COLUMNS, LANDING_CSV_COLUMNS
 from tripyard.sinks.files import read_partitioned, spread_for_write
 from tripyard.sources.csv import LANDING_STREAM_SCHEMA, arrival_time, landing_stream_options
@@ -326,3 +327,46 @@ def read_deduped(spark: SparkSession, dest: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema + ", batch_id long").parquet(path).drop("batch_id")
+
+
+# ---------------------------------------------------------------------------
+# Deliveries: arrivals between quiet spells
+
+_ARRIVALS = "file_name string, landed_at timestamp_ntz, landed_rows long"
+
+# Hours without an arrival after which the next one starts a new delivery.
+QUIET_HOURS = 6
+
+
+def start_arrival_stream(spark: SparkSession, src: str, out: str, checkpoint: str, files_per_batch: int = 1000) -> StreamingQuery:
+    """Note the arrival and rows of each new landing file below ``out``. A repeated batch replaces its own notes."""
+
+    def note(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy("file_name", "landed_at").agg(F.count(F.lit(1)).alias("landed_rows"))
+        _overwrite(arrived, _path(out, f"arrivals/batch_id={batch_id}"))
+
+    return (
+        landing_stream(spark, src, files_per_batch)
+        .writeStream.foreachBatch(note)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def read_deliveries(spark: SparkSession, out: str, quiet_hours: float = QUIET_HOURS) -> DataFrame:
+    """Deliveries among the files noted so far: first and last arrival, files and rows.
+
+    They are worked out from one row per file, so neither the size of batches nor a restart changes them,
+    and a file that arrives late joins the deliveries on both sides of it if it closes the gap.
+    """
+    path = _path(out, "arrivals")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "first_landed timestamp_ntz, last_landed timestamp_ntz, files long, landed_rows long")
+    arrivals = spark.read.schema(_ARRIVALS + ", batch_id long").parquet(path)
+    gap = F.make_dt_interval(secs=F.lit(quiet_hours * 3600).cast("decimal(18,6)"))
+    return (
+        arrivals.join(after_quiet_spells(arrivals, "landed_at", gap), "landed_at")
+        .groupBy(F.col("first_at").alias("first_landed"))
+        .agg(F.max("landed_at").alias("last_landed"), F.countDistinct("file_name").alias("files"), F.sum("landed_rows").alias("landed_rows"))
+    )
