@@ -313,3 +313,15 @@ def test_dedupe_stream_passes_trips_of_late_files(spark, landing_files):
     passed = Counter(tuple(r[c] for c in LANDING_CSV_COLUMNS) for r in landing_stream.read_deduped(spark, dest).collect())
     assert set(passed) == {tuple(r[c] or None for c in LANDING_CSV_COLUMNS) for r in rows}
     assert set(passed.values()) == {1}
+
+
+def test_reconciliation_finds_repeated_and_missing_rows(spark):
+    """Made-up trips: one appended twice, one left out, one only in the table, and '' equal to NULL."""
+    from tripyard.plans.unified import reconcile_cleansed
+
+    columns = "vendor string, pickup_zone string, dropoff_zone string, trip_time_by_sec string, pickup_time string, dropoff_time string, fare string, tips string, total string"
+    row = lambda vendor, fare, day="2020-01-02": (vendor, "1", "", "60", day, None, fare, "0", fare)
+    landing = [row("A", "1"), row("A", "1"), row("A", "2"), row("A", "3"), row("", "4"), row(None, "4")]
+    table = [row("A", "1")] * 3 + [row("A", "3")] + [row(None, "4")] * 2 + [row("B", "9", "")]
+    got = reconcile_cleansed(spark.createDataFrame(landing, columns), spark.createDataFrame(table, columns)).collect()
+    assert {tuple(r) for r in got} == {("2020", "01", "02", "A", 4, 4, 1, 1), ("2020", "01", "02", None, 2, 2, 0, 0), (None, None, None, "B", 0, 1, 0, 1)}
