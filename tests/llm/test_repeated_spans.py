@@ -87,3 +87,32 @@ def test_shared_prefixes():
         heads = [symbols[i : i + depth].tolist() for i in order]
         assert heads == sorted(heads)
         assert boundary.tolist() == [True] + [a != b for a, b in zip(heads, heads[1:])]
+
+
+def test_long_text_has_the_same_anchors_in_parts():
+    rng = np.random.default_rng(6)
+    text = rng.integers(97, 123, 40_000, dtype=np.uint8)
+    text[9_000:12_000] = text[500:3_500]
+    text[20_000:23_000] = 97
+    whole = repeated_spans.anchors(text, np.array([0, len(text)]))
+    parts = list(repeated_spans.text_anchors(text, np.array([0, len(text)]), part=1_700))
+    assert len(parts) > 20
+    assert [np.concatenate(c).tolist() for c in zip(*parts)] == [c.tolist() for c in whole]
+
+
+def test_text_of_several_parts(docs):
+    rng = random.Random(8)
+    long = "".join(rng.choices("abcdefghij", k=3 * repeated_spans.PART_BYTES))
+    border = repeated_spans.PART_BYTES
+    got = check_spans(docs([long, long[border - 300 : border + 300], None]))
+    assert got == {1: (600, 1), 2: (600, 1), 3: (0, 0)}
+
+
+def check_spans(df):
+    return {i: (r["n_removed"], r["n_spans"]) for i, r in by_id(repeat_report(df)).items()}
+
+
+def test_columns_of_the_same_names(docs):
+    df = docs(["x" * 500, "short"]).selectExpr("doc_id", "text", "1 ranges", "2 _n", "3 anchor", "4 n_spans")
+    rows = by_id(repeated_spans.without_repeats(df))
+    assert [(r["ranges"], r["anchor"], r["n_removed"], r["n_spans"]) for r in (rows[1], rows[2])] == [(1, 3, 500, 1), (1, 3, 0, 0)]

@@ -22,6 +22,7 @@ A byte goes if some string of ``LENGTH`` bytes that covers it also starts elsewh
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ SHARED_BLOCKS = (LENGTH - BLOCK + 1) // BLOCK
 
 #: Different contexts of one anchor that a single task compares.
 CONTEXTS = 2000
+#: Bytes of text searched for anchors at once; hashes take some forty times as much memory.
+PART_BYTES = 1 << 19
 
 
 def _sliding(x: np.ndarray, k: int, least: bool) -> np.ndarray:
@@ -121,24 +124,41 @@ def shared_prefixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.nda
     return order, boundary[:-1]
 
 
+def text_anchors(values: np.ndarray, offsets: np.ndarray, part: int = PART_BYTES) -> Iterator[tuple[np.ndarray, ...]]:
+    """Anchors of a slice of texts. A single text of more than ``part`` bytes is searched part by part.
+
+    Each part is read with the LENGTH bytes on both sides, which hold all strings and contexts of its anchors.
+    """
+    if len(offsets) != 2 or len(values) <= part:
+        yield anchors(values, offsets)
+        return
+    for at in range(0, len(values), part):
+        low, high = max(0, at - LENGTH), min(len(values), at + part + LENGTH)
+        anchor, context, row, place = anchors(values[low:high], np.array([0, high - low]))
+        own = (place + low >= at) & (place + low < at + part)
+        yield anchor[own], context[own], row[own], place[own] + low
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
-            anchor, context, row, place = anchors(*text_buffer(part.column(1)))
-            ids = part.column(0).to_numpy(zero_copy_only=False)[row]
-            yield pa.record_batch([pa.array(x) for x in (anchor.view(np.int64), context.view(np.int64), ids.astype(np.int64), place)], ["anchor", "context", "id", "place"])
+        for part in slices(batch, "text", PART_BYTES):
+            ids = part.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            for anchor, context, row, place in text_anchors(*text_buffer(part.column(1))):
+                yield pa.record_batch([pa.array(x) for x in (anchor.view(np.int64), context.view(np.int64), ids[row], place)], ["anchor", "context", "id", "place"])
 
 
 def _context_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out: list[tuple] = []
-        for text, wanted in zip(batch.column(0), batch.column(1)):
-            data = text.as_buffer()
-            for x in wanted.as_py():
-                low, high = context_bounds(np.int64(x["place"]), np.int64(0), np.int64(len(data)))
-                out.append((x["anchor"], x["context"], x["place"] - int(low), data[int(low) : int(high)].to_pybytes()))
-        columns = zip(*out) if out else ([], [], [], [])
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["node", "context", "place", "bytes"])
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            for text, wanted in zip(batch.column(0), batch.column(1)):
+                data = text.as_buffer()
+                for x in wanted.as_py():
+                    low, high = context_bounds(np.int64(x["place"]), np.int64(0), np.int64(len(data)))
+                    yield x["anchor"], x["context"], x["place"] - int(low), data[int(low) : int(high)].to_pybytes()
+
+    found = rows()
+    while some := list(islice(found, CONTEXTS)):
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*some), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["node", "context", "place", "bytes"])
 
 
 def _string_keys(values: np.ndarray, start: np.ndarray, node: np.ndarray, distance: np.ndarray) -> np.ndarray:
@@ -214,8 +234,21 @@ def repeated_in_contexts(nodes: np.ndarray, places: np.ndarray, texts: list[byte
     return ranges
 
 
-def _compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _some_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Contexts sorted by node in tables of whole nodes, each with about CONTEXTS rows or a single node."""
     for table in whole_groups(batches, "node"):
+        node = table["node"].to_numpy()
+        borders = np.append(np.flatnonzero(node[1:] != node[:-1]) + 1, len(node))
+        at = 0
+        while at < len(node):
+            fits = int(np.searchsorted(borders, at + CONTEXTS, "right")) - 1
+            end = int(borders[fits]) if fits >= 0 and borders[fits] > at else int(borders[fits + 1])
+            yield table.slice(at, end - at)
+            at = end
+
+
+def _compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in _some_anchors(batches):
         node, context = table["node"].to_numpy(), table["context"].to_numpy()
         ranges = repeated_in_contexts(node.view(np.uint64), table["place"].to_numpy(), table["bytes"].to_pylist())
         rows = [(node[i], context[i], a, b) for i, found in enumerate(ranges) for a, b in found]
@@ -276,11 +309,13 @@ def without_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Da
 
     Strings are judged on the texts as they come, and never across two texts. A null text is empty;
     a text shorter than LENGTH loses nothing. ``id`` must tell rows apart. A cut may fall inside a
-    character, so ``kept`` is binary.
+    character, so ``kept`` is binary. Existing columns of these three names are replaced.
     """
     cut = F.arrow_udf(_cut, "kept binary, n_removed long, n_spans long")
-    joined = df.join(repeated_ranges(df, id, text), id, "left")
-    return joined.withColumn("_cut", cut(F.col(text).cast("string"), "ranges")).select(*df.columns, "_cut.*")
+    ranges = repeated_ranges(df, id, text).select(F.col(id).alias("_id"), F.col("ranges").alias("_ranges"))
+    joined = df.join(ranges, F.col(id) == F.col("_id"), "left")
+    names = ["kept", "n_removed", "n_spans"]
+    return joined.withColumn("_cut", cut(F.col(text).cast("string"), "_ranges")).select(*[c for c in df.columns if c not in names], *[F.col("_cut")[n].alias(n) for n in names])
 
 
 def repeat_report(documents: DataFrame) -> DataFrame:
