@@ -46,8 +46,8 @@ def neighbour_graph(units: np.ndarray, links: int = LINKS) -> np.ndarray:
     """For each row the places of its ``links`` nearest other rows."""
     links = min(links, len(units) - 1)
     found = []
-    for at in range(0, len(units), 1024):
-        near = units[at : at + 1024] @ units.T
+    for at in range(0, len(units), 256):
+        near = units[at : at + 256] @ units.T
         near[np.arange(len(near)), at + np.arange(len(near))] = -np.inf
         found.append(np.argpartition(-near, links - 1, axis=1)[:, :links])
     return np.concatenate(found)
