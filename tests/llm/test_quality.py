@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+import textwrap
+
 import re
 from collections import Counter
 
@@ -31,3 +34,14 @@ def test_lines(docs):
     rows = with_quality(docs([prose, f"{prose}\nAll rights reserved.\n{menu[:40]}", menu + "\n" + menu, f"{prose}\nlast words"])).orderBy("doc_id").collect()
     assert [r["kept"] for r in rows] == [True, True, False, True]
     assert rows[1]["clean_text"] == prose and rows[3]["clean_text"].endswith("last words")
+
+
+def test_wrapped_prose_is_kept_like_unwrapped(docs):
+    """Made-up prose of long sentences: hard line breaks don't change the verdict, and a list of bare phrases still goes."""
+    draw = random.Random(7)
+    word = lambda: "".join(draw.choices("aeioustrnl", k=draw.randint(2, 9)))
+    prose = " ".join(" ".join(word() for _ in range(draw.randint(12, 24))) + "." for _ in range(30))
+    phrases = "\n".join(" ".join(word() for _ in range(9)) for _ in range(40))
+    got = by_id(with_quality(docs([prose, textwrap.fill(prose, 72), phrases])))
+    assert [got[i]["kept"] for i in (1, 2, 3)] == [True, True, False]
+    assert got[2]["removed_share"] < 0.1

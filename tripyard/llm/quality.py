@@ -1,6 +1,6 @@
 """Clean texts line by line, then reject those that lost too much.
 
-Each line is judged by itself: by its punctuation (does it hold a sentence, does
+Each line is judged by its punctuation (does it hold a part of a sentence, does
 it shout), as navigation (a row of menu entries) and as boilerplate (licence,
 cookie and rights notices). Failing lines go. A text is rejected if too much of it
 went, if it is very short or if it repeats itself. Everything is built-in SQL
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 MAX_REMOVED = 0.5
 MIN_WORDS = 50
 SYMBOLS = "#*$%&|<>"
+SENTENCE_MARK = "[.!?:;…。！？؟।]"
+#: Characters from which on a line may be one of a wrapped paragraph.
+WRAPPED = 40
 
 #: Openings of notices that sites add to every page.
 BOILERPLATE = (
@@ -48,14 +51,24 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def line_fails(line: Column) -> Column:
-    """Whether a line is no running text; lines without a word never fail."""
+def line_fails(line: Column, before: Column, after: Column) -> Column:
+    """Whether a line is no running text; lines without a word never fail.
+
+    In prose with hard line breaks a sentence may begin above a line and end below it. So the marks of a
+    sentence may also stand in the line ``before`` or ``after``, if that one is as long as a line of prose.
+    """
     blanks = _count(line, " ") + 1
     marks = F.length(line) - F.length(_without(line, SYMBOLS))
-    no_sentence = (blanks >= 5) & ~line.rlike("[.!?:;…。！？؟।]")
+    beside = lambda x: (F.length(line) >= WRAPPED) & (F.length(x) >= WRAPPED) & x.rlike(SENTENCE_MARK)
+    has_mark = line.rlike(SENTENCE_MARK) | beside(before) | beside(after)
     shouting = _count(line, "!!") * 5 >= blanks
     navigation = (marks >= 3) & (marks * 5 >= blanks)
-    return no_sentence | shouting | navigation | line.rlike(BOILERPLATE)
+    return ((blanks >= 5) & ~has_mark) | shouting | navigation | line.rlike(BOILERPLATE)
+
+
+def passing_lines(lines: Column) -> Column:
+    """Those of a text's lines that are running text."""
+    return _let(lines, lambda whole: F.filter(whole, lambda x, i: ~line_fails(x, F.coalesce(F.get(whole, i - 1), F.lit("")), F.coalesce(F.get(whole, i + 1), F.lit("")))))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -92,7 +105,7 @@ def with_quality(df: DataFrame, text: str = "text") -> DataFrame:
         "_words": words_of(value),
         "n_symbols": (F.length(value) - F.length(_without(value, SYMBOLS))).cast("long"),
         "n_dup_lines": _let(filled, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "clean_text": F.array_join(F.filter(lines, lambda x: ~line_fails(x)), "\n"),
+        "clean_text": F.array_join(passing_lines(lines), "\n"),
     })
     out = out.withColumns({
         "n_words": F.size("_words").cast("long"),
