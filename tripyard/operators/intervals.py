@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,17 +50,19 @@ def daily_peaks(intervals: DataFrame, start: str = "start", end: str = "end") ->
     )
 
 
-def after_quiet_spells(instants: DataFrame, at: str, gap: Column) -> DataFrame:
-    """(``at``, ``first_at``) of each distinct instant: the start of its run, where runs are ``gap`` or more apart.
+def after_quiet_spells(instants: DataFrame, at: str, gap: Column, by: Sequence[str] = ()) -> DataFrame:
+    """(*``by``, ``at``, ``first_at``) of each distinct instant: the start of its run, where runs are ``gap`` or more apart.
 
-    Windows hold the instants of one date. What a date needs to know of earlier ones, the last instant and the
-    last start, comes from tables with one row per date.
+    Each combination of the columns ``by``, which must not be NULL, has runs of its own. Windows hold the instants
+    of one date. What a date needs to know of earlier ones, the last instant and the last start, comes from tables
+    with one row per date.
     """
-    instants = instants.select(F.col(at).alias("at")).distinct().withColumn("day", F.to_date("at"))
-    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy("day").orderBy("at")
-    days = instants.groupBy("day").agg(F.max("at").alias("last_at")).select("day", F.last("last_at").over(earlier).alias("day_before"))
+    instants = instants.select(*by, F.col(at).alias("at")).distinct().withColumn("day", F.to_date("at"))
+    date = [*by, "day"]
+    earlier = Window.partitionBy(*by).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*date).orderBy("at")
+    days = instants.groupBy(*date).agg(F.max("at").alias("last_at")).select(*date, F.last("last_at").over(earlier).alias("day_before"))
     before = F.coalesce(F.lag("at").over(inside), "day_before")
-    starts = instants.join(days, "day").withColumn("before", before).select("day", "at", F.when(F.col("before").isNull() | (F.col("at") >= F.col("before") + gap), F.col("at")).alias("start"))
-    open_runs = starts.groupBy("day").agg(F.max("start").alias("start")).select("day", F.last("start", ignorenulls=True).over(earlier).alias("open"))
-    return starts.join(open_runs, "day").select(F.col("at").alias(at), F.coalesce(F.last("start", ignorenulls=True).over(inside), "open").alias("first_at"))
+    starts = instants.join(days, date).withColumn("before", before).select(*date, "at", F.when(F.col("before").isNull() | (F.col("at") >= F.col("before") + gap), F.col("at")).alias("start"))
+    open_runs = starts.groupBy(*date).agg(F.max("start").alias("start")).select(*date, F.last("start", ignorenulls=True).over(earlier).alias("open"))
+    return starts.join(open_runs, date).select(*by, F.col("at").alias(at), F.coalesce(F.last("start", ignorenulls=True).over(inside), "open").alias("first_at"))

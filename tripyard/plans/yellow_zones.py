@@ -1,4 +1,4 @@
-"""Yellow-cab trips by pickup zone: zones for trips that carry only coordinates, and a demand forecast."""
+"""Yellow-cab trips by pickup zone: zones for trips that carry only coordinates, their history, and a demand forecast."""
 
 from __future__ import annotations
 
@@ -31,6 +31,21 @@ def backfill_pickup_zones(rows: DataFrame, polygons: DataFrame) -> DataFrame:
     return located.select(*[zone if c == "pickup_location_id" else c for c in rows.columns])
 
 
+def yearly_zone_history(rows: DataFrame, polygons: DataFrame) -> DataFrame:
+    """Trips and revenue per year of the monthly files and pickup zone, with the zone's name; zone 0 has the trips without one.
+
+    ``rows`` are canonical rows with ``period``. A zone with several polygons has the name of the one with the least
+    ``polygon_id``. Trips are added up before the names are joined.
+    """
+    years = (
+        backfill_pickup_zones(rows.select("period", "pickup_longitude", "pickup_latitude", "pickup_location_id", "total_amount"), polygons)
+        .groupBy(F.substring("period", 1, 4).cast("int").alias("year"), F.coalesce("pickup_location_id", F.lit(0)).alias("location_id"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+    )
+    names = polygons.groupBy(F.col("location_id").cast("int").alias("location_id")).agg(F.min_by("zone_name", "polygon_id").alias("zone_name"))
+    return years.join(names, "location_id", "left").select("year", "location_id", "zone_name", "trips", "revenue")
+
+
 def daily_zone_trips(lines: DataFrame) -> DataFrame:
     """Trips per pickup zone and date, from the lines of files that name the zone."""
     era = era_by_letter("D")
@@ -90,5 +105,9 @@ def run_yellow_zone_backfill(spark: SparkSession, root: str) -> DataFrame:
     return backfill_pickup_zones(rows, read_table(spark, root, "taxi_zone_polygons")).select(*CANONICAL_YELLOW_COLUMNS)
 
 
+def run_yearly_zone_history(spark: SparkSession, root: str) -> DataFrame:
+    return yearly_zone_history(canonical_rows(yellow_lines(spark, root)), read_table(spark, root, "taxi_zone_polygons"))
+
+
 def run_zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return zone_demand_forecast(daily_zone_trips(yellow_lines(spark, root)))
