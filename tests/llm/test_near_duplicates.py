@@ -74,6 +74,20 @@ def test_near_pairs_among_texts_with_a_template(docs, monkeypatch):
     assert sum(not kept for _, _, kept in got.values()) >= 150
 
 
+def test_near_pairs_among_texts_of_common_clauses(docs, monkeypatch):
+    """Made-up texts choose one of two wordings for each clause, so every shingle stands in about half of them."""
+    monkeypatch.setattr(near_duplicates, "NODE_ROWS", 4)
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 1)
+    rng = random.Random(11)
+    wording = lambda clause, kind: " ".join(f"c{clause}{'ab'[kind]}{i}" for i in range(6))
+    texts = [[rng.randrange(2) for _ in range(24)] for _ in range(1100)]
+    for t in texts[:150]:
+        at = rng.randrange(23)
+        texts.append([1 - k if i == at or (i == at + 1 and rng.random() < 0.5) else k for i, k in enumerate(t)])
+    got = check(docs([" ".join(wording(i, k) for i, k in enumerate(t)) for t in texts]))
+    assert sum(not kept for _, _, kept in got.values()) >= 150
+
+
 def test_odd_rows(docs):
     df = docs([None, "", " \n", "one two", "ONE  two", "one two three", "a b c d e", "A b\tc d e", None, "z " * 50000, "z " * 9])
     check(df)

@@ -13,14 +13,17 @@
    Groups that several trees find are kept once. Their full sets are then compared
    exactly, and links that connect each group are returned, never all pairs.
 5. A node that stays large is crowded: its texts are near copies or share a template.
-   It is dealt into parts, which links near copies. Then all texts of crowded nodes that
-   share a shingle with at most ``NODE_ROWS`` of each other, and aren't linked yet, are
-   compared too. That finds near pairs among texts with a common template.
+   It is dealt into parts, which links near copies. Texts of crowded nodes that aren't
+   linked yet are then compared in two more ways, which find near pairs among texts with a
+   common template: those that share a shingle with at most ``NODE_ROWS`` of each other, and
+   those that stay together in one of ``DEEP_TREES`` further trees. These branch on until a
+   node is small or all its texts are linked.
 
 A pair at similarity ``s`` is missed by one tree with probability of at most about
 ``1 - s`` per branching, so ``TREES`` trees miss a pair at 0.8 about once in 100,000.
-This doesn't hold for two texts of crowded nodes if each shingle they share stands in more
-than ``NODE_ROWS`` texts there. Only the parts can link them, and may miss them.
+In a crowded node of a million texts that share no rare shingle and are a third alike, the
+further trees branch some six times. They miss a pair at 0.8 about 7 times in 10,000 and one at 0.85
+about 3 times in 100,000, and more if strangers are more alike, so that a node takes longer to shrink.
 """
 
 from __future__ import annotations
@@ -46,10 +49,15 @@ DEPTH = 3
 #: Members that all parts of such a node have in common, on average. They link the parts.
 PIVOTS = 64
 
+#: Further trees for the texts of crowded nodes, and how often these branch at most.
+DEEP_TREES = 48
+DEEP_LEVELS = 24
+
 #: Token positions of each tree in the order in which its levels use them.
 _POSITIONS = [np.random.default_rng(tree).permutation(TOKENS).tolist() for tree in range(TREES)]
 #: Positions by which one level branches: 1 / 0.8 on average, which keeps a similar pair together in one node on average.
 _WIDTHS = [2 if tree % 4 == 0 else 1 for tree in range(TREES)]
+_DEEP_POSITIONS = [np.random.default_rng(1000 + tree).permutation(TOKENS)[:DEEP_LEVELS].tolist() for tree in range(DEEP_TREES)]
 
 _SEEDS = np.random.default_rng(8).integers(1, 1 << 62, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -134,9 +142,9 @@ def _reached(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[
             yield from ((x, y) for y in found)
 
 
-def _candidate_groups(threshold: float) -> Callable:
-    # Five standard deviations below the expected number of equal tokens.
-    least = TOKENS * threshold - 5 * (TOKENS * threshold * (1 - threshold)) ** 0.5
+def _candidate_groups(threshold: float, deviations: float) -> Callable:
+    # So many standard deviations below the expected number of equal tokens.
+    least = TOKENS * threshold - deviations * (TOKENS * threshold * (1 - threshold)) ** 0.5
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "node"):
@@ -243,12 +251,10 @@ def _single_shingles(words: int) -> Callable:
     return read
 
 
-def _sharing_rare_shingles(texts: DataFrame, crowded: DataFrame, links: DataFrame, classes: DataFrame, words: int) -> DataFrame:
-    """(node, id, tokens): a node for each shingle of at most NODE_ROWS crowded texts that ``links`` don't connect yet."""
-    reached = connected_components(links)
-    members = possible_matches(texts, crowded, "id").join(crowded, "id").join(reached, "id", "left")
-    members = members.select("id", F.coalesce("component", "id").alias("component"), "text")
-    shingles = members.mapInArrow(_single_shingles(words), "node long, id long, component long")
+def _sharing_rare_shingles(texts: DataFrame, crowded: DataFrame, words: int) -> DataFrame:
+    """(node, id, tokens): a node for each shingle of at most NODE_ROWS ``crowded`` texts of several components."""
+    members = possible_matches(texts, crowded, "id").join(crowded.select("id", "component"), "id")
+    shingles = members.select("id", "component", "text").mapInArrow(_single_shingles(words), "node long, id long, component long")
     nodes = shingles.groupBy("node").agg(
         F.count("*").alias("count"),
         F.min("component").alias("low"),
@@ -259,7 +265,30 @@ def _sharing_rare_shingles(texts: DataFrame, crowded: DataFrame, links: DataFram
     nodes = nodes.filter((F.col("count") <= NODE_ROWS) & (F.col("low") < F.col("high"))).groupBy("count", "ids0", "ids1").agg(F.min("node").alias("node"))
     nodes = _written(nodes.select("node"), "rare-shingles")
     found = possible_matches(shingles, nodes, "node").join(nodes, "node").select("node", "id")
-    return found.join(classes.select("id", "tokens"), "id").select("node", "id", "tokens")
+    return found.join(crowded.select("id", "tokens"), "id").select("node", "id", "tokens")
+
+
+def _deep_trees(crowded: DataFrame) -> DataFrame:
+    """(node, id, tokens): nodes of up to NODE_ROWS ``crowded`` texts of several components, each branched as often as it needs."""
+
+    def branch(level: DataFrame, depth: int) -> DataFrame:
+        position = F.element_at(F.array(*(F.lit(p[depth] + 1) for p in _DEEP_POSITIONS)), F.col("tree") + 1)
+        return level.withColumn("node", F.xxhash64("node", F.substring("tokens", position, F.lit(1))))
+
+    level = crowded.withColumn("tree", F.explode(F.array(*map(F.lit, range(DEEP_TREES))))).withColumn("node", F.col("tree").cast("long"))
+    found = crowded.select(F.lit(0).cast("long").alias("node"), "id", "tokens").limit(0)
+    for depth in range(DEEP_LEVELS):
+        level = branch(level, depth)
+        if depth < DEPTH - 1:
+            continue
+        mixed = level.groupBy("node").agg(F.count("*").alias("count"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        mixed = _written(mixed.select("node", "count"), "deep-nodes")
+        found = found.unionByName(level.join(mixed.filter(F.col("count") <= NODE_ROWS), "node").select("node", "id", "tokens"))
+        large = mixed.filter(F.col("count") > NODE_ROWS).select("node")
+        if large.isEmpty():
+            break
+        level = level.join(large, "node").checkpoint()
+    return found
 
 
 def near_duplicate_classes(df: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -275,8 +304,12 @@ def near_duplicate_classes(df: DataFrame, id: str = "doc_id", text: str = "text"
 
     filled = signed.filter("size > 0")
     classes = filled.groupBy("digest").agg(F.min(F.struct("id", "tokens", "nodes")).alias("c"), F.count("*").alias("copies")).select("digest", "copies", "c.*").checkpoint()
-    def linked(nodes: DataFrame) -> DataFrame:
-        groups = _written(_by_node(nodes).mapInArrow(_candidate_groups(threshold), "node long, id long").distinct(), "near-duplicate-groups")
+
+    def candidates(nodes: DataFrame, deviations: float = 5) -> DataFrame:
+        return _by_node(nodes).mapInArrow(_candidate_groups(threshold, deviations), "node long, id long")
+
+    def linked(groups: DataFrame) -> DataFrame:
+        groups = _written(groups.distinct(), "near-duplicate-groups")
         ids = groups.select("id").distinct()
         # An inner join: Spark would move a semi join below the filter and shuffle every text.
         members = possible_matches(texts, ids, "id").join(ids, "id")
@@ -284,10 +317,14 @@ def near_duplicate_classes(df: DataFrame, id: str = "doc_id", text: str = "text"
         return _by_node(groups.join(sets, "id")).mapInArrow(_exact_links(threshold), "a long, b long")
 
     nodes, crowded = _branched(classes)
-    links = linked(nodes)
+    links = linked(candidates(nodes))
     if crowded is not None:
         links = links.checkpoint()
-        links = links.unionByName(linked(_sharing_rare_shingles(texts, crowded, links, classes, words)))
+        crowded = classes.select("id", "tokens").join(crowded, "id").join(connected_components(links), "id", "left")
+        crowded = _written(crowded.select("id", "tokens", F.coalesce("component", "id").alias("component")), "crowded-texts")
+        # Texts of deep nodes agree in some tokens by choice, so strangers come closer to the limit there.
+        groups = candidates(_sharing_rare_shingles(texts, crowded, words)).unionByName(candidates(_deep_trees(crowded), 4))
+        links = links.unionByName(linked(groups))
 
     reached = connected_components(links)
     merged = classes.join(reached, "id", "left").filter("copies > 1 or component is not null").select("digest", F.coalesce("component", "id").alias("component"))
