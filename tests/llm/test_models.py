@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from llm.conftest import by_id
@@ -78,3 +81,16 @@ def test_shards(spark, docs, odd_documents):
     same = shard_report(docs(["same text"] * 400 + [None]), 4).groupBy("shard").count().collect()
     assert len(same) == 4 and max(r["count"] for r in same) < 130
     assert shard_report(docs(["a"]).limit(0)).count() == 0
+
+
+def test_copies_share_a_shard(spark, sf_mid):
+    documents = spark.read.parquet(f"{sf_mid}/documents.parquet")
+    texts = {r["doc_id"]: (r["text"] or "").encode() for r in documents.collect()}
+    groups = defaultdict(list)
+    for r in shard_report(documents, 10).collect():
+        text = texts[r["doc_id"]]
+        assert (r["size"], r["text_crc32"]) == (len(text) + 16, zlib.crc32(text))
+        groups[text].append(r["shard"])
+    copied = [shards for shards in groups.values() if len(shards) > 1]
+    # Each of the nine borders between shards may fall into one group.
+    assert sum(len(set(shards)) > 1 for shards in copied) <= 9 < len(copied)

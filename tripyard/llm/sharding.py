@@ -84,8 +84,9 @@ def kd_shards(points: DataFrame, dimensions: list[str], size: str, id: str, text
 def shard_report(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Per document: its bytes, its shard and its place there.
 
-    The metadata are source, language and length. A null text counts as empty; each text has 16 bytes
-    of overhead. Equal documents get places of their own.
+    The metadata are source, language and length. All documents with equal texts count as having the metadata
+    of the one with the smallest id, so they share a shard unless a border of shards falls among them. A null
+    text counts as empty; each text has 16 bytes of overhead. Equal documents get places of their own.
     """
     text = F.col("text").cast("string")
     part = lambda c: (F.pmod(F.xxhash64(c), F.lit(1 << 20)) / float(1 << 20)).alias(f"_{c}")
@@ -96,7 +97,12 @@ def shard_report(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
         part("source"),
         part("lang"),
         (F.log2(F.coalesce(F.octet_length(text), F.lit(0)) + 16) / 40).alias("_length"),
-    )
-    dealt = kd_shards(points, ["_source", "_lang", "_length"], "size", "doc_id", "text_crc32", shards).checkpoint()
+        F.xxhash64(F.coalesce(text, F.lit(""))).alias("_text"),
+    ).checkpoint()
+    first = points.groupBy("_text").agg(F.count("*").alias("_copies"), F.min(F.struct("doc_id", "_source", "_lang")).alias("_first")).filter("_copies > 1")
+    # Texts without copies have no row in the other table, so most rows keep their own metadata.
+    shared = points.join(first.select("_text", "_first"), "_text", "left")
+    shared = shared.withColumns({c: F.when(F.col("_first").isNull(), F.col(c)).otherwise(F.col(f"_first.{c}")) for c in ("_source", "_lang")}).drop("_first")
+    dealt = kd_shards(shared, ["_source", "_lang", "_length"], "size", "doc_id", "_text", shards).checkpoint()
     placed = number_rows(dealt, "shard", ["doc_id", "text_crc32"], "slot")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
