@@ -274,6 +274,18 @@ def test_dedupe_stream_keeps_first_arrival_whatever_the_batch_size(spark, landin
     assert not same_multiset([tuple(r) for r in got], want)
 
 
+@pytest.mark.parametrize("start", [landing_stream.start_watermark_stream, landing_stream.start_dedupe_stream])
+def test_backlog_of_small_files_is_one_batch(spark, start):
+    """Made-up landing files of one trip each."""
+    inbox, out, ckpt = _new("inbox"), _new("backlog"), _new("ckpt")
+    for n in range(70):
+        with open(f"{inbox}/{n}.csv", "w", encoding="utf-8") as fh:
+            fh.write(",".join(LANDING_CSV_COLUMNS) + f"\nV,1,2,3,2020-01-01,2020-01-01,{n},1,1,x\n")
+    landing_stream.run_until_caught_up(start(spark, inbox, out, ckpt))
+    assert [os.path.basename(f) for f in glob.glob(f"{ckpt}/commits/[0-9]*")] == ["0"]
+    assert spark.read.parquet(f"{out}/{'trips' if start is landing_stream.start_dedupe_stream else 'on_time'}").count() == 70
+
+
 def test_yellow_stream_loads_each_file_once(spark, month_files):
     d, periods, lines = month_files
     inbox, dest, ckpt = _new("inbox"), _new("ystream") + "/t", _new("ckpt")

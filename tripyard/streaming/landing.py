@@ -2,7 +2,7 @@
 
 Landing files are read as a file stream with the declared all-text schema
 (the header is checked against it), oldest first by modification time, which
-is the arrival time, with a cap on the files of one micro-batch. Progress
+is the arrival time, with a cap on the bytes or files of one micro-batch. Progress
 lives in the query's checkpoint folder; a restart resumes after the last
 committed batch.
 
@@ -33,13 +33,20 @@ from tripyard.functions.parsing import blank_to_null, parse_number, parse_timest
 from tripyard.plans.cleansing import cleanse_trips
 from tripyard.operators.intervals import after_quiet_spells
 from tripyard.schemas import CLEANSED_PARTITION_COLUMNS, CLEANSED_SCHEMA, DEFAULT_CITY, LANDING_COLUMNS, LANDING_CSV_COLUMNS
-from tripyard.sinks.files import read_partitioned, spread_for_write
+from tripyard.sinks.files import read_partitioned, session_setting, spread_for_write
 from tripyard.sources.csv import LANDING_STREAM_SCHEMA, arrival_time, landing_stream_options
 from tripyard.session import path_exists
 
 # Files that one micro-batch of the cleansing stream may add to a partition folder.
 BATCH_MAX_FILES = 2
 
+# Landing text that one micro-batch takes in unless its files are capped. Each batch starts jobs, opens state
+# and writes folders, so a backlog of many small files needs few batches.
+BATCH_BYTES = 1 << 30
+
+# State on local disk, in memory only as far as it fits a cache: for streams that keep a row per trip.
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Event-time delay after which a landing row counts as late.
 LATE_AFTER_HOURS = 48
 
@@ -47,11 +54,13 @@ LATE_AFTER_HOURS = 48
 def landing_stream(spark: SparkSession, src: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming landing rows: file name, arrival time and the ten text columns ('' read as NULL).
 
-    ``files_per_batch`` caps the files of one micro-batch, so a large backlog
-    is worked off in bounded batches, oldest files first.
+    A large backlog is worked off in bounded batches, oldest files first: of ``BATCH_BYTES``, or
+    of ``files_per_batch`` files if that is given.
     """
     reader = spark.readStream.schema(LANDING_STREAM_SCHEMA).options(**landing_stream_options())
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     df = reader.csv(src)
     return df.select(
@@ -74,7 +83,7 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
 
 
 def start_cleansing_stream(
-    spark: SparkSession, src: str, dest: str, checkpoint: str, city: str = DEFAULT_CITY, files_per_batch: int = 1000
+    spark: SparkSession, src: str, dest: str, checkpoint: str, city: str = DEFAULT_CITY, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Cleanse each new landing file once and append it to the partitioned trip table at ``dest``.
 
@@ -166,7 +175,7 @@ def _overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def watermark_batch(out: str, delay_hours: int = LATE_AFTER_HOURS, max_files: int = 1):
+def watermark_batch(out: str, delay_hours: int = LATE_AFTER_HOURS):
     """The ``foreachBatch`` function of the watermark stream, writing under ``out``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -193,17 +202,17 @@ def start_watermark_stream(
     out: str,
     checkpoint: str,
     delay_hours: int = LATE_AFTER_HOURS,
-    files_per_batch: int = 64,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Route landing rows by a per-row event-time watermark that advances file by file.
 
-    Up to ``files_per_batch`` files share a micro-batch; each file still gets
-    the watermark of the files that arrived before it, so the result does not
-    depend on how files are grouped into batches.
+    Many files share a micro-batch; each file still gets the watermark of the
+    files that arrived before it, so the result does not depend on how files
+    are grouped into batches.
     """
     return (
         landing_stream(spark, src, files_per_batch)
-        .writeStream.foreachBatch(watermark_batch(out, delay_hours, files_per_batch))
+        .writeStream.foreachBatch(watermark_batch(out, delay_hours))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -247,7 +256,7 @@ def vendor_totals(rows: DataFrame) -> DataFrame:
 
 
 def start_vendor_totals_stream(
-    spark: SparkSession, src: str, out: str, checkpoint: str, files_per_batch: int = 1000
+    spark: SparkSession, src: str, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Keep running totals per vendor in the state store; each batch publishes the full totals."""
 
@@ -297,27 +306,28 @@ def first_arrivals_batch(dest: str):
 
 
 def start_dedupe_stream(
-    spark: SparkSession, src: str, dest: str, checkpoint: str, files_per_batch: int = 64
+    spark: SparkSession, src: str, dest: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Pass each distinct trip (all ten CSV columns, '' as NULL) once, from its first arrival.
 
     The state store keeps each trip's first batch, with its earliest
     (landed_at, file_name) there, and its latest batch. A trip passes in the
-    batch where both are the same, so files may arrive in any order; use the RocksDB provider when the number
-    of distinct trips is large.
+    batch where both are the same, so files may arrive in any order. The state is kept on disk, since it
+    grows with the distinct trips; a checkpoint begun with another kind of state store goes on with that one.
     """
     rows = landing_stream(spark, src, files_per_batch)
     firsts = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*LANDING_CSV_COLUMNS).agg(
         F.min(F.struct("batch_time", "landed_at", "file_name")).alias("first"),
         F.max("batch_time").alias("last_batch_time"),
     )
-    return (
-        firsts.writeStream.outputMode("update")
-        .foreachBatch(first_arrivals_batch(dest))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with session_setting(spark, "spark.sql.streaming.stateStore.providerClass", DISK_STATE_STORE):
+        return (
+            firsts.writeStream.outputMode("update")
+            .foreachBatch(first_arrivals_batch(dest))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def read_deduped(spark: SparkSession, dest: str) -> DataFrame:
@@ -338,7 +348,7 @@ _ARRIVALS = "file_name string, landed_at timestamp_ntz, landed_rows long"
 QUIET_HOURS = 6
 
 
-def start_arrival_stream(spark: SparkSession, src: str, out: str, checkpoint: str, files_per_batch: int = 1000) -> StreamingQuery:
+def start_arrival_stream(spark: SparkSession, src: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Note the arrival and rows of each new landing file below ``out``. A repeated batch replaces its own notes."""
 
     def note(batch: DataFrame, batch_id: int) -> None:
