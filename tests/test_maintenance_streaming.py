@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rowcheck import same_multiset
 from tripyard.plans import maintenance
-from tripyard.plans.cleansing import cleanse_trips, run_cleansing
+from tripyard.plans.cleansing import cleanse_trips, read_cleansed, run_cleansing
 from tripyard.plans.landing_reports import as_read
 from tripyard.schemas import LANDING_CSV_COLUMNS, era_for_period, yellow_file_name
 from tripyard.sources.csv import read_landing_files
@@ -133,6 +133,18 @@ def test_compaction_keeps_rows_and_leaves_one_file_per_folder(spark, landing_fil
         assert len(glob.glob(f"{folder}/*.parquet")) == 1
 
 
+def test_files_cleansed_apart_leave_the_files_of_single_runs(spark, landing_files):
+    d, order, rows = landing_files
+    one_by_one, together = _new("apart") + "/t", _new("apart") + "/t"
+    for n in order:
+        run_cleansing(spark, f"{d}/{n}", one_by_one)
+    run_cleansing(spark, [f"{d}/{n}" for n in order], together, apart=True)
+    files = lambda root: Counter(os.path.relpath(os.path.dirname(p), root) for p in glob.glob(f"{root}/**/*.parquet", recursive=True))
+    assert files(together) == files(one_by_one) and max(files(together).values()) > 1
+    got, want = (read_cleansed(spark, t).collect() for t in (together, one_by_one))
+    assert len(got) == len(rows) and not same_multiset([tuple(r) for r in got], [tuple(r) for r in want])
+
+
 @pytest.fixture(scope="module")
 def month_files(spark, sf_small):
     lines = spark.read.parquet(f"{sf_small}/yellow_trip_lines.parquet").collect()
