@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.parsing import parsed_landing
 from tripyard.operators.graph import shortest_paths
 from tripyard.operators.intervals import after_quiet_spells
-from tripyard.plans.landing_analytics import run_fastest_zone_routes
+from tripyard.plans.landing_analytics import exact_median, run_fastest_zone_routes
 from tripyard.schemas import LANDING_CSV_COLUMNS
 from tripyard.streaming.landing import read_deliveries, run_until_caught_up, start_arrival_stream
 
@@ -48,6 +48,16 @@ def test_paths_of_a_made_graph(spark):
     assert shortest_paths(df.limit(0)).count() == 0
 
 
+def test_median_holds_no_group_in_memory(spark):
+    draw = random.Random(6)
+    rows = [(k, draw.randrange(40)) for k in range(30) for _ in range(draw.randrange(1, 60))]
+    df = spark.createDataFrame(rows, "k int, v int")
+    found = exact_median(df, ["k"], "v")
+    groups = {k: [v for g, v in rows if g == k] for k, _ in rows}
+    assert {r["k"]: r["median"] for r in found.collect()} == {k: statistics.median(v) for k, v in groups.items()}
+    assert "ObjectHashAggregate" not in found._jdf.queryExecution().toString()
+
+
 def test_routes_between_zones(spark, sf_small):
     trips = parsed_landing(spark.read.parquet(f"{sf_small}/landing_trips.parquet")).dropna(subset=["pickup_zone_id", "dropoff_zone_id", "duration_sec"])
     times = {}
