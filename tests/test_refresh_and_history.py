@@ -102,3 +102,14 @@ def test_zone_history(spark, request, folder):
     got = yellow_zones.run_yearly_zone_history(spark, root).collect()
     assert {(r["year"], r["location_id"]): (r["zone_name"], r["trips"]) for r in got} == {k: (names.get(k[1]), n) for k, (n, _) in want.items()}
     assert all(r["revenue"] == pytest.approx(want[r["year"], r["location_id"]][1]) for r in got) and len(got) == len(want)
+
+
+def test_each_run_reads_its_own_nights(spark, monkeypatch):
+    """Made-up trips of ten nights, three to a run."""
+    rows = [made_trip(fare=str(n), landed_at=dt.datetime(2020, 3, n, 5)) for n in range(1, 11)]
+    read = []
+    monkeypatch.setattr(nightly, "refresh_trips", lambda spark, root, due: read.append((due.count(), "night=" in due.inputFiles()[0])))
+    table = new_work_dir(spark, "landing")
+    landing_table(spark, rows).coalesce(1).write.parquet(table)
+    assert nightly.refresh_due_nights(spark, new_work_dir(spark, "nights"), spark.read.parquet(table), per_run=3) == 10
+    assert read == [(3, True), (3, True), (3, True), (1, True)]

@@ -108,11 +108,19 @@ def refresh_trips(spark: SparkSession, root: str, landing: DataFrame) -> None:
 
 
 def refresh_due_nights(spark: SparkSession, root: str, landing: DataFrame, per_run: int = NIGHTS_PER_RUN) -> int:
-    """Run all nights of ``landing`` that have no run yet, in order of date; returns how many."""
+    """Run all nights of ``landing`` that have no run yet, in order of date; returns how many.
+
+    If they take several runs, the rows are first stored by night, so that each run reads its own nights only.
+    """
     done = ledger.committed_keys(spark, root)
     nights: list[dt.date] = sorted(r[0] for r in landing.select(F.to_date("landed_at")).distinct().collect() if str(r[0]) not in done)
+    due = landing.withColumn("night", F.to_date("landed_at")).filter(F.col("night").isin(nights))
+    if len(nights) > per_run:
+        by_night = new_work_dir(spark, "due-nights")
+        write_table(due, by_night, ["night"])
+        due = spark.read.schema(due.schema).parquet(by_night)
     for i in range(0, len(nights), per_run):
-        refresh_trips(spark, root, landing.filter(F.to_date("landed_at").isin(nights[i : i + per_run])))
+        refresh_trips(spark, root, due.filter(F.col("night").isin(nights[i : i + per_run])))
     return len(nights)
 
 
