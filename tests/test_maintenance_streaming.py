@@ -349,3 +349,22 @@ def test_reconciliation_finds_repeated_and_missing_rows(spark):
     table = [row("A", "1")] * 3 + [row("A", "3")] + [row(None, "4")] * 2 + [row("B", "9", "")]
     got = reconcile_cleansed(spark.createDataFrame(landing, columns), spark.createDataFrame(table, columns)).collect()
     assert {tuple(r) for r in got} == {("2020", "01", "02", "A", 4, 4, 1, 1), ("2020", "01", "02", None, 2, 2, 0, 0), (None, None, None, "B", 0, 1, 0, 1)}
+
+
+def test_long_lists_of_landing_files_are_looked_up_in_few_tasks(spark):
+    tracker, work = spark.sparkContext.statusTracker(), _new("long-list")
+    os.makedirs(f"{work}/inbox")
+    names = [f"{work}/inbox/f{i:03d}.csv" for i in range(120)]
+    for name in names:
+        with open(name, "w", encoding="utf-8") as fh:
+            fh.write(",".join(LANDING_CSV_COLUMNS) + "\n" + ",".join("1" for _ in LANDING_CSV_COLUMNS) + "\n")
+
+    def most_tasks(jobs) -> int:
+        stages = [tracker.getStageInfo(s) for j in jobs for s in tracker.getJobInfo(j).stageIds]
+        return max(s.numTasks for s in stages if s)
+
+    before = set(tracker.getJobIdsForGroup(None))
+    assert read_landing_files(spark, names).count() == len(names)
+    assert most_tasks(set(tracker.getJobIdsForGroup(None)) - before) < len(names)
+    query = landing_stream.run_until_caught_up(landing_stream.start_arrival_stream(spark, f"{work}/inbox", f"{work}/out", f"{work}/checkpoint"))
+    assert most_tasks(tracker.getJobIdsForGroup(str(query.runId))) < len(names)

@@ -34,7 +34,7 @@ from tripyard.plans.cleansing import cleanse_trips
 from tripyard.operators.intervals import after_quiet_spells
 from tripyard.schemas import CLEANSED_PARTITION_COLUMNS, CLEANSED_SCHEMA, DEFAULT_CITY, LANDING_COLUMNS, LANDING_CSV_COLUMNS
 from tripyard.sinks.files import read_partitioned, session_setting, spread_for_write
-from tripyard.sources.csv import LANDING_STREAM_SCHEMA, arrival_time, landing_stream_options
+from tripyard.sources.csv import LANDING_STREAM_SCHEMA, arrival_time, landing_stream_options, many_paths_a_task
 from tripyard.session import path_exists
 
 # Files that one micro-batch of the cleansing stream may add to a partition folder.
@@ -72,7 +72,8 @@ def landing_stream(spark: SparkSession, src: str, files_per_batch: int | None =
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to process every file present at its start."""
-    query.awaitTermination()
+    with many_paths_a_task(SparkSession.active()):
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
