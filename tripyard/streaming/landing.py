@@ -135,38 +135,31 @@ def latest_pickup_before(spark: SparkSession, out: str, batch_id: int):
 
 
 def file_watermarks(rows: DataFrame, carried, delay_hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """One row per file of a batch: its watermark, from every file that arrived before it.
+    """One row per file of a batch: its latest pickup, and its watermark from every file that arrived before it.
 
-    Files are ordered by (landed_at, file_name); a file's watermark is the
-    latest pickup among earlier files of this batch and all earlier batches
+    ``rows`` have their parsed pickup as ``pickup``. Files are ordered by (landed_at, file_name); a file's
+    watermark is the latest pickup among earlier files of this batch and all earlier batches
     (``carried``), minus the delay. The window runs over one row per file, so
     its size is the batch's file count, not its rows.
     """
-    per_file = rows.groupBy("file_name").agg(
-        F.min("landed_at").alias("landed_at"), F.max(parse_timestamp("pickup_time")).alias("max_pickup")
-    )
+    per_file = rows.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"), F.max("pickup").alias("max_pickup"))
     earlier = Window.orderBy("landed_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     latest = F.max("max_pickup").over(earlier)
     if carried is not None:
         latest = F.greatest(latest, carried)
-    return per_file.select("file_name", (latest - F.expr(f"INTERVAL {int(delay_hours)} HOURS")).alias("watermark"))
+    return per_file.select("file_name", "max_pickup", (latest - F.expr(f"INTERVAL {int(delay_hours)} HOURS")).alias("watermark"))
 
 
-def split_by_watermark(batch: DataFrame, watermarks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(on-time rows, late rows with their file's watermark); rows without a parsed pickup are on time.
-    """
-    pickup = parse_timestamp("pickup_time")
-    tagged = batch.join(watermarks, "file_name", "left")
-    is_late = pickup.isNotNull() & F.col("watermark").isNotNull() & (pickup < F.col("watermark"))
-    late = tagged.filter(is_late)
-    on_time = tagged.filter(~is_late).drop("watermark")
-    return on_time, late
+def split_by_watermark(rows: DataFrame, watermarks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(on-time rows, late rows with their file's watermark); rows without a parsed ``pickup`` are on time."""
+    tagged = rows.join(F.broadcast(watermarks.select("file_name", "watermark")), "file_name", "left")
+    is_late = F.coalesce(F.col("pickup") < F.col("watermark"), F.lit(False))
+    return tagged.filter(~is_late).drop("watermark"), tagged.filter(is_late)
 
 
 def hourly_zone_counts(rows: DataFrame) -> DataFrame:
-    """Trips per pickup zone text and pickup hour window of rows with a parsed pickup."""
-    pickup = parse_timestamp("pickup_time")
-    with_hour = rows.select(blank_to_null("pickup_zone").alias("pickup_zone"), F.date_trunc("hour", pickup).alias("window_start"))
+    """Trips per pickup zone text and pickup hour window of rows with a parsed ``pickup``."""
+    with_hour = rows.select(blank_to_null("pickup_zone").alias("pickup_zone"), F.date_trunc("hour", "pickup").alias("window_start"))
     return with_hour.filter(F.col("window_start").isNotNull()).groupBy("pickup_zone", "window_start").agg(
         F.count(F.lit(1)).alias("trips")
     )
@@ -180,18 +173,18 @@ def watermark_batch(out: str, delay_hours: int = LATE_AFTER_HOURS):
     """The ``foreachBatch`` function of the watermark stream, writing under ``out``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*LANDING_COLUMNS).persist()
+        # Each time text is parsed once, and each file's watermark is worked out once, for all that is written.
+        rows = batch.select(*LANDING_COLUMNS, parse_timestamp("pickup_time").alias("pickup")).persist()
+        files = file_watermarks(rows, latest_pickup_before(batch.sparkSession, out, batch_id), delay_hours).persist()
         try:
-            carried = latest_pickup_before(spark, out, batch_id)
-            on_time, late = split_by_watermark(rows, file_watermarks(rows, carried, delay_hours))
-            _overwrite(late, _path(out, f"late/batch_id={batch_id}"))
-            _overwrite(on_time, _path(out, f"on_time/batch_id={batch_id}"))
+            on_time, late = split_by_watermark(rows, files)
+            _overwrite(late.drop("pickup"), _path(out, f"late/batch_id={batch_id}"))
+            _overwrite(on_time.drop("pickup"), _path(out, f"on_time/batch_id={batch_id}"))
             _overwrite(hourly_zone_counts(on_time), _path(out, f"hourly/batch_id={batch_id}"))
             # Written last: the batch's contribution to later watermarks.
-            mark = rows.agg(F.max(parse_timestamp("pickup_time")).alias("max_pickup"))
-            _overwrite(mark, _path(out, f"marks/batch_id={batch_id}"))
+            _overwrite(files.agg(F.max("max_pickup").alias("max_pickup")), _path(out, f"marks/batch_id={batch_id}"))
         finally:
+            files.unpersist()
             rows.unpersist()
 
     return process
