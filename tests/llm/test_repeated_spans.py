@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from llm.conftest import by_id
 from tripyard.llm import repeated_spans
@@ -116,3 +117,14 @@ def test_columns_of_the_same_names(docs):
     df = docs(["x" * 500, "short"]).selectExpr("doc_id", "text", "1 ranges", "2 _n", "3 anchor", "4 n_spans")
     rows = by_id(repeated_spans.without_repeats(df))
     assert [(r["ranges"], r["anchor"], r["n_removed"], r["n_spans"]) for r in (rows[1], rows[2])] == [(1, 3, 500, 1), (1, 3, 0, 0)]
+
+
+def test_contexts_and_answers_come_in_small_parts():
+    nodes = np.repeat(np.arange(900), 3)
+    tables = list(repeated_spans._some_anchors(iter([pa.record_batch([pa.array(nodes)], ["node"])])))
+    assert sum(t.num_rows for t in tables) == len(nodes) and max(t.num_rows for t in tables) <= 500
+    texts = pa.array(["x" * 300_000] * 20)
+    ranges = pa.array([[{"first": 0, "end": 400}]] * 20)
+    parts = list(repeated_spans._cut(iter([(texts, ranges)])))
+    assert sum(len(p) for p in parts) == 20 and max(len(p) for p in parts) <= 4
+    assert {r["n_removed"] for p in parts for r in p.to_pylist()} == {400}
