@@ -344,3 +344,14 @@ def test_each_yellow_load_reads_every_file_in_its_own_encoding(spark):
     assert rows(read_yellow_stream_table(spark, f"{work}/stream")) == want
     with pytest.raises(ValueError, match="2018-02"):
         read_months(spark, f"{work}/files", encoding={"2010": "UTF-8", "2011": "UTF-16LE", "2016": "UTF-8"})
+
+
+@pytest.mark.parametrize("apart", [False, True])
+def test_trip_table_has_no_checksum_files(spark, apart):
+    """On a local file system each one costs processes of its own, and a trip table has thousands of small files."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{work}/a.csv", "w") as f:
+        f.write("\n".join([LANDING_HEADER, *LANDING_LINES]) + "\n")
+    run_cleansing(spark, f"{work}/a.csv", f"{work}/trips", apart=apart)
+    assert read_cleansed(spark, f"{work}/trips").count() == len(LANDING_LINES)
+    assert not glob.glob(f"{work}/trips/city=*/**/.*.crc", recursive=True)
